@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import staging
 from contrail.operators.incremental import increment, merge_partitions
-from contrail.operators.specs import flatten_model_specs
+from contrail.operators import specs as model_specs
 from contrail.operators.star import (
     DIM_AEROPLANE_COLUMNS,
     DIM_CUSTOMER_COLUMNS,
@@ -104,9 +104,9 @@ def stage_order(spark: SparkSession, root: str) -> DataFrame:
     return _stage(spark, root, "stage_order")
 
 
-def build_model_lookup(spark: SparkSession, root: str) -> DataFrame:
+def flatten_model_specs(spark: SparkSession, root: str) -> DataFrame:
     """Flatten the landed spec lines into the model lookup and store it."""
-    lookup = flatten_model_specs(Feeds.load(spark, root).model_specs)
+    lookup = model_specs.flatten_model_specs(Feeds.load(spark, root).model_specs)
     return publish_table(lookup, "model_lookup")
 
 
@@ -203,7 +203,8 @@ def refresh_fact(
 
 def _emptied_months(months: DataFrame, merged_months: DataFrame) -> list:
     """Touched months left without rows: dynamic overwrite cannot clear them (a few dates)."""
-    return [r[0] for r in months.join(merged_months, FACT_PARTITION, "left_anti").collect()]
+    gone = months.join(merged_months, months[FACT_PARTITION].eqNullSafe(merged_months[FACT_PARTITION]), "left_anti")
+    return [r[0] for r in gone.collect()]
 
 
 def incremental_fct_orders(spark: SparkSession, root: str, split: datetime = REFRESH_SPLIT) -> DataFrame:
