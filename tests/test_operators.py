@@ -80,8 +80,11 @@ def test_high_water_mark_is_strict(spark):
 def test_upsert_replaces_and_inserts(spark):
     target = spark.createDataFrame([(1, "old"), (2, "keep"), (None, "null")], "order_id long, v string")
     changes = spark.createDataFrame([(1, "new"), (3, "ins"), (None, "null2")], "order_id long, v string")
-    got = sorted((r.order_id or 0, r.v) for r in incremental.upsert(target, changes).collect())
+    once = incremental.upsert(target, changes)
+    got = sorted((r.order_id or 0, r.v) for r in once.collect())
     assert got == [(0, "null"), (0, "null2"), (1, "new"), (2, "keep"), (3, "ins")]
+    twice = sorted((r.order_id or 0, r.v) for r in incremental.upsert(once, changes).collect())
+    assert twice == got
 
 
 def test_newest_per_key_null_time_is_oldest(spark):
