@@ -27,13 +27,20 @@ REVENUE_TYPE = "decimal(28,2)"
 
 @dataclass(frozen=True)
 class StarTables:
-    """The star's tables, as produced by ``contrail.operators.star`` or read back from storage."""
+    """The star's tables, as produced by ``contrail.operators.star`` or read back from storage.
 
-    fct_orders: DataFrame
+    With ``stage_order`` given (the staged orders the fact is built from),
+    slices are computed without materialising the fact row by row: orders
+    are first summed per trip, customer and order-level attribute, and the
+    trip and customer dimensions are joined to those sums.
+    """
+
+    fct_orders: DataFrame | None
     dim_trip: DataFrame | None = None
     dim_customer: DataFrame | None = None
     dim_aeroplane: DataFrame | None = None
     dim_location: DataFrame | None = None
+    stage_order: DataFrame | None = None
 
 
 # attribute name -> (dimension role, column in that dimension)
@@ -74,6 +81,40 @@ ATTRIBUTES: dict[str, tuple[str, str]] = {
 
 MEASURES = ("revenue", "seats", "customers", "orders")
 
+# Fact attributes that come from the order row itself, not from a dimension.
+ORDER_LEVEL = ("status", "price_category", "seat_no")
+
+
+def reduced_fact(star: StarTables, order_attrs: Sequence[str], keep_order_id: bool) -> DataFrame:
+    """The fact summed per trip, customer and order-level attribute, built from staged orders.
+
+    Orders are aggregated map-side before any join, so a customer booking
+    many seats on a trip (or a third of all rows) reaches the joins as a
+    handful of sums.  Joining the dimensions afterwards multiplies each sum by
+    the matching dimension rows, exactly as the row-level fact does, so every
+    sum over the result equals the same sum over the fact.  Columns:
+    ``trip_key``, ``customer_key``, ``order_date``, the attributes, optionally
+    ``order_id``, and the partial sums ``_revenue`` and ``_seats``.
+    """
+    from contrail.functions import order_date, price_category
+
+    orders = star.stage_order
+    attrs = {a: (price_category("price_eur") if a == "price_category" else F.col(a)) for a in order_attrs}
+    keys = [F.col("trip_id"), F.col("customer_id"), *[c.alias(a) for a, c in attrs.items()]]
+    if keep_order_id:
+        keys.append(F.col("order_id"))
+    sums = orders.groupBy(*keys).agg(
+        F.sum("price_eur").alias("_revenue"), F.count(F.lit(1)).cast("bigint").alias("_seats")
+    )
+    t = star.dim_trip.select(
+        F.col("trip_id").alias("_trip_id"), "trip_key", order_date("start_timestamp").alias("order_date")
+    )
+    c = star.dim_customer.select(F.col("customer_id").alias("_customer_id"), "customer_key")
+    joined = sums.join(t, sums["trip_id"] == t["_trip_id"], "left")
+    joined = joined.join(c, joined["customer_id"] == c["_customer_id"], "left")
+    cols = ["trip_key", "customer_key", "order_date", *attrs, *(["order_id"] if keep_order_id else [])]
+    return joined.select(*cols, "_revenue", "_seats")
+
 
 def _fact_attribute(fact: DataFrame, name: str) -> Column:
     if name == "month":
@@ -91,7 +132,9 @@ def slice_orders(
 ) -> DataFrame:
     """Fact measures grouped by any attributes; see ``ATTRIBUTES`` and ``MEASURES``.
 
-    ``where`` filters fact rows before anything else (fact columns only).
+    ``where`` filters fact rows before anything else; it may use
+    ``trip_key``, ``customer_key``, ``order_date`` and the order-level
+    attributes (``status``, ``price_category``, ``seat_no``).
     revenue is the sum of prices (NULL ignored), seats the sum of
     ``num_orders``, customers the distinct non-NULL customer keys and orders
     the distinct non-NULL order ids.
@@ -103,12 +146,19 @@ def slice_orders(
     if roles & {"plane", "origin", "destination"}:
         roles.add("trip")
 
-    fact = star.fct_orders
+    fact_attrs = [b for b in by if ATTRIBUTES[b][0] == "fact"]
+    factorized = star.stage_order is not None and star.dim_trip is not None and star.dim_customer is not None
+    if factorized:
+        order_attrs = [b for b in fact_attrs if b in ORDER_LEVEL]
+        fact = reduced_fact(star, order_attrs, "orders" in measures)
+        revenue_part, seats_part = F.sum("_revenue"), F.sum("_seats")
+    else:
+        fact = star.fct_orders
+        revenue_part, seats_part = F.sum("price_eur"), F.sum("num_orders")
     if where is not None:
         fact = fact.where(where)
 
     # 1. reduce the fact to one row per join key and fact-level attribute
-    fact_attrs = [b for b in by if ATTRIBUTES[b][0] == "fact"]
     keys: list[Column] = [_fact_attribute(fact, b).alias(b) for b in fact_attrs]
     if "trip" in roles and "trip_key" not in fact_attrs:
         keys.append(F.col("trip_key"))
@@ -117,10 +167,7 @@ def slice_orders(
         keys.append(F.col("customer_key"))
     if "orders" in measures:
         keys.append(F.col("order_id"))
-    parts = [
-        F.sum("price_eur").alias("_revenue"),
-        F.sum("num_orders").cast("bigint").alias("_seats"),
-    ]
+    parts = [revenue_part.alias("_revenue"), seats_part.cast("bigint").alias("_seats")]
     reduced = fact.groupBy(*keys).agg(*parts)
 
     # 2. join only the dimensions that the attributes name
@@ -221,7 +268,11 @@ def approx_active_users(star: StarTables, period: str = "order_date", rsd: float
     The sketch merges map-side, so memory per group is fixed however many
     customers a day has; ``rsd`` 0.01 keeps estimates well within 5%.
     """
-    fact = star.fct_orders.where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
+    if star.stage_order is not None and star.dim_trip is not None and star.dim_customer is not None:
+        source = reduced_fact(star, [], False)
+    else:
+        source = star.fct_orders
+    fact = source.where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
     key = _fact_attribute(fact, period).alias(period)
     out = fact.groupBy(key).agg(F.approx_count_distinct("customer_key", rsd).alias("active_users"))
     return out.withColumnRenamed("order_date", "date_day")

@@ -21,12 +21,14 @@ def _star(spark: SparkSession, root: str) -> Star:
 
 
 def star_tables(star: Star) -> M.StarTables:
+    """The star for slicing, with the staged orders so that slices sum orders before joining."""
     return M.StarTables(
         fct_orders=star.fct_orders,
         dim_trip=star.dim_trip,
         dim_customer=star.dim_customer,
         dim_aeroplane=star.dim_aeroplane,
         dim_location=star.dim_location,
+        stage_order=star.stage_order,
     )
 
 
