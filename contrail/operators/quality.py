@@ -215,12 +215,22 @@ def source_freshness(
 
 @dataclass(frozen=True)
 class Check:
-    """One declared check: its table, name, column and offending rows or groups."""
+    """One declared check: its table, name, column and offending rows or groups.
+
+    A row-level check may instead give ``source`` and ``condition``: its
+    failures are the rows of ``source`` meeting ``condition`` (or, with
+    ``distinct_values``, the distinct non-NULL values of ``column`` among
+    them).  A report counts all row-level checks of one table in a single
+    aggregate, so each table is scanned once for them.
+    """
 
     table: str
     name: str
     column: str
-    failures: DataFrame
+    failures: DataFrame | None = None
+    source: DataFrame | None = None
+    condition: Column | None = None
+    distinct_values: bool = False
 
     def counted(self) -> DataFrame:
         return self.failures.agg(F.count(F.lit(1)).alias("failures")).select(
@@ -230,12 +240,48 @@ class Check:
             F.col("failures").cast("bigint"),
         )
 
+    def measure(self) -> Column:
+        if self.distinct_values:
+            return F.count_distinct(F.when(self.condition, F.col(self.column)))
+        return F.count_if(self.condition)
+
+
+def row_check(table: str, name: str, column: str, source: DataFrame, condition: Column, distinct_values: bool = False) -> Check:
+    return Check(table, name, column, source=source, condition=condition, distinct_values=distinct_values)
+
+
+def _row_checks_counted(checks: Sequence[Check]) -> DataFrame:
+    """All row-level checks of one source in one aggregate, stacked to one row per check."""
+    source = checks[0].source
+    measures = [c.measure().cast("bigint").alias(f"_m{i}") for i, c in enumerate(checks)]
+    stacked = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(c.table).alias("table_name"),
+                    F.lit(c.name).alias("check_name"),
+                    F.lit(c.column).alias("column_name"),
+                    F.col(f"_m{i}").alias("failures"),
+                )
+                for i, c in enumerate(checks)
+            ]
+        )
+    )
+    return source.agg(*measures).select(stacked.alias("c")).select("c.*")
+
 
 def quality_report(checks: Sequence[Check]) -> DataFrame:
     """One row per check with its failure count and ``pass`` or ``fail``."""
     if not checks:
         raise ValueError("no checks given")
-    parts = [c.counted() for c in checks]
+    parts: list[DataFrame] = []
+    by_source: dict[int, list[Check]] = {}
+    for c in checks:
+        if c.failures is not None:
+            parts.append(c.counted())
+        else:
+            by_source.setdefault(id(c.source), []).append(c)
+    parts.extend(_row_checks_counted(group) for group in by_source.values())
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -272,18 +318,20 @@ def source_checks(feeds: Mapping[str, DataFrame], mode: str = "recent", as_of: A
         )
 
     def not_null(table: str, col: str) -> Check:
-        return Check(table, "not_null", col, feeds[table].where(F.col(col).isNull()))
+        return row_check(table, "not_null", col, feeds[table], F.col(col).isNull())
+
+    def accepted(table: str, col: str, values: Sequence[str]) -> Check:
+        bad = F.col(col).isNotNull() & ~F.col(col).isin(*values)
+        return row_check(table, "accepted_values", col, feeds[table], bad, distinct_values=True)
 
     trip_planes = feeds["trip_feed"].withColumn("airplane_id", F.col("airplane_id").try_cast("bigint"))
-    trips_feeds = dict(feeds)
-    trips_feeds["trip_feed"] = trip_planes
     return [
         not_null("customer_feed", "customer_id"),
         unique("customer_feed", "customer_id"),
         not_null("customer_feed", "email"),
         not_null("customer_group_feed", "id"),
         unique("customer_group_feed", "id"),
-        Check("customer_group_feed", "accepted_values", "type", check_accepted_values(feeds["customer_group_feed"], "type", GROUP_TYPES)),
+        accepted("customer_group_feed", "type", GROUP_TYPES),
         not_null("aeroplane_feed", "airplane_id"),
         unique("aeroplane_feed", "airplane_id"),
         not_null("trip_feed", "trip_id"),
@@ -300,7 +348,7 @@ def source_checks(feeds: Mapping[str, DataFrame], mode: str = "recent", as_of: A
         Check("order_feed", "row_count_min_1_per_load_date", "_loaded_at", check_row_count(feeds["order_feed"])),
         not_null("order_feed", "order_id"),
         unique("order_feed", "order_id"),
-        Check("order_feed", "accepted_values", "status", check_accepted_values(feeds["order_feed"], "status", ORDER_STATUSES)),
+        accepted("order_feed", "status", ORDER_STATUSES),
         not_null("order_feed", "customer_id"),
         relation("order_feed", "customer_id", "customer_feed", "customer_id"),
         not_null("order_feed", "trip_id"),
@@ -325,17 +373,17 @@ def star_checks(tables: Mapping[str, DataFrame], mode: str = "recent", as_of: As
     ):
         df = tables[table]
         for c in cols:
-            checks.append(Check(table, "not_null", c, df.where(F.col(c).isNull())))
+            checks.append(row_check(table, "not_null", c, df, F.col(c).isNull()))
             checks.append(Check(table, "unique", c, check_unique(df, c)))
     fact = tables["fct_orders"]
     scoped = fact if full else recent(fact, hours=fact_hours, as_of=as_of)
     prefix = "" if full else "recent_"
     for c in ("order_id", "trip_key", "customer_key", "order_date"):
-        checks.append(Check("fct_orders", f"{prefix}not_null", c, scoped.where(F.col(c).isNull())))
+        checks.append(row_check("fct_orders", f"{prefix}not_null", c, scoped, F.col(c).isNull()))
     checks.append(
         Check("fct_orders", f"{prefix}unique", "order_id", check_unique(scoped, "order_id", include_null=not full))
     )
-    checks.append(Check("fct_orders", "positive", "price_eur", check_positive(scoped, "price_eur")))
+    checks.append(row_check("fct_orders", "positive", "price_eur", scoped, F.col("price_eur") <= 0))
     return checks
 
 

@@ -134,3 +134,33 @@ def test_checks_fire_and_pass(spark):
     assert quality.check_accepted_values(df, "status", ["Booked"]).count() == 1
     assert quality.check_positive(df, "p").count() == 1
     assert quality.check_accepted_values(df.where("id = 1"), "status", ["Booked"]).count() == 0
+
+
+def test_interval_overlap_matches_brute_force(spark):
+    """Random intervals, some very long, against an all-pairs check on the driver."""
+    import random
+
+    from contrail.operators.intervals import overlapping_intervals
+
+    rng = random.Random(7)
+    rows = []
+    base = datetime(2024, 1, 1).timestamp()
+    for item in range(120):
+        group = item % 3
+        for _ in range(rng.choice([1, 1, 2])):
+            start = base + rng.randrange(0, 40 * 86400)
+            length = rng.choice([rng.randrange(1, 7200), rng.randrange(3600, 30 * 3600), rng.randrange(86400, 200 * 86400)])
+            rows.append((group, item, start, start + length))
+    rows.append((0, 500, base, base + 3600))
+    rows.append((0, 501, base + 3600, base + 7200))  # touches 500, does not overlap
+    df = spark.createDataFrame(rows, "g long, i long, s double, e double").select(
+        "g", "i", F.timestamp_seconds("s").alias("s"), F.timestamp_seconds("e").alias("e")
+    )
+    got = {tuple(r) for r in overlapping_intervals(df, "g", "i", "s", "e").collect()}
+    want = set()
+    for g1, i1, s1, e1 in rows:
+        for g2, i2, s2, e2 in rows:
+            if g1 == g2 and i1 < i2 and s1 < e2 and s2 < e1:
+                want.add((g1, i1, i2))
+    assert got == want
+    assert (0, 500, 501) not in got
