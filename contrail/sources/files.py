@@ -27,3 +27,12 @@ def read_parquet_source(spark: SparkSession, path: str, schema: T.StructType | N
     """Read Parquet files, under ``schema`` when one is given."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
+
+
+def load_seed(
+    spark: SparkSession, path: str, schema: T.StructType, name: str, database: str = "star"
+) -> DataFrame:
+    """Load a comma-separated lookup file into table ``database.name`` and return the stored table."""
+    from contrail.sources.catalog import publish_table
+
+    return publish_table(read_csv_source(spark, path, schema), name, database=database)
