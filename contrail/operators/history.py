@@ -211,3 +211,19 @@ __all__ = [
     "surrogate_key",
     "trip_departures",
 ]
+
+
+def net_revenue_by_month(latest: DataFrame, stage_trip: DataFrame) -> DataFrame:
+    """Revenue of live current orders per departure month.
+
+    Unlike the star's revenue, which counts every landed version and every
+    status, this counts each order's current version(s) only, and only when
+    the status is exactly Booked or Finished.
+    """
+    dep = trip_departures(stage_trip)
+    live = live_orders(latest).join(dep, "trip_id", "inner")
+    month = F.trunc(F.to_date("departure"), "month").alias("month")
+    return live.groupBy(month).agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("price_eur").cast("decimal(28,2)").alias("revenue"),
+    )

@@ -188,3 +188,9 @@ def order_feed_hourly_loads(spark: SparkSession, root: str) -> DataFrame:
     return orders.groupBy(F.date_trunc("hour", "_loaded_at").alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_records")
     )
+
+
+def net_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of live current orders (newest version, Booked or Finished) per departure month."""
+    s = _star(spark, root)
+    return history.net_revenue_by_month(history.latest_order_status(s.feeds.orders), s.stage_trip)
