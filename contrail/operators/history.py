@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions import parse_price, surrogate_key
+from contrail.functions import parse_price
 
 LIVE_STATUSES = ("Booked", "Finished")
 ORDER_COLUMNS = ["order_id", "customer_id", "trip_id", "price_eur", "seat_no", "status", "_loaded_at"]
@@ -204,11 +204,11 @@ __all__ = [
     "gazetteer_coverage",
     "late_order_loads",
     "latest_order_status",
+    "net_revenue_by_month",
     "newest_versions",
     "order_status_transitions",
     "route_prices",
     "seat_load_factor",
-    "surrogate_key",
     "trip_departures",
 ]
 

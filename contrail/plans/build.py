@@ -19,7 +19,6 @@ from contrail.operators.star import (
     FCT_ORDERS_COLUMNS,
     Star,
     dim_aeroplane,
-    dim_customer,
     dim_date,
     dim_location,
     dim_trip,
@@ -28,11 +27,13 @@ from contrail.operators.star import (
 from contrail.session import use_utc
 from contrail.sources.catalog import (
     DEFAULT_DATABASE,
+    cluster_rows,
     new_table_path,
     point_table,
     publish_table,
     publish_view,
     register_source,
+    write_clustered,
 )
 from contrail.sources.feeds import SCHEMAS, Feeds, feed_path
 
@@ -44,14 +45,19 @@ REFRESH_SPLIT = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
 def _fact_rows_clustered(fact: DataFrame) -> DataFrame:
-    month = F.trunc("order_date", "month")
-    keyed = fact.withColumn(FACT_PARTITION, month)
-    return keyed.repartitionByRange(FACT_PARTITION, *FACT_CLUSTER).sortWithinPartitions(FACT_PARTITION, *FACT_CLUSTER)
+    return cluster_rows(fact, FACT_PARTITION, F.trunc("order_date", "month"), FACT_CLUSTER)
 
 
 def store_fact(fact: DataFrame, name: str = "fct_orders", database: str = DEFAULT_DATABASE) -> DataFrame:
     """Store the fact partitioned by month of order date, clustered by date and customer."""
-    stored = publish_table(_fact_rows_clustered(fact), name, database=database, partition_by=[FACT_PARTITION])
+    stored = write_clustered(
+        fact,
+        name,
+        by=FACT_CLUSTER,
+        partition_col=FACT_PARTITION,
+        partition_value=F.trunc("order_date", "month"),
+        database=database,
+    )
     return stored.select(*FCT_ORDERS_COLUMNS)
 
 
