@@ -80,6 +80,7 @@ def register_raw_sources(spark: SparkSession, root: str, namespace: str = "raw")
 
 
 def normalize_customer_headers(spark: SparkSession, root: str) -> DataFrame:
+    """The customer feed under snake-case column names, every value kept."""
     return staging.normalize_columns(Feeds.load(spark, root).customers)
 
 
@@ -95,18 +96,22 @@ def stage_customer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_customer_group(spark: SparkSession, root: str) -> DataFrame:
+    """Staged customer groups under prefixed names, exposed as the view ``stage_customer_group``."""
     return _stage(spark, root, "stage_customer_group")
 
 
 def stage_aeroplane(spark: SparkSession, root: str) -> DataFrame:
+    """Staged planes with a typed id, exposed as the view ``stage_aeroplane``."""
     return _stage(spark, root, "stage_aeroplane")
 
 
 def stage_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Staged trips with times read as UTC instants, exposed as the view ``stage_trip``."""
     return _stage(spark, root, "stage_trip")
 
 
 def stage_order(spark: SparkSession, root: str) -> DataFrame:
+    """Staged orders with the price as a two-decimal amount, exposed as the view ``stage_order``."""
     return _stage(spark, root, "stage_order")
 
 
@@ -120,24 +125,28 @@ def flatten_model_specs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_dim_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the customer dimension: customers with group details, hashed key and type."""
     use_utc(spark)
     s = Star.load(spark, root)
     return publish_table(s.dim_customer, "dim_customer").select(*DIM_CUSTOMER_COLUMNS)
 
 
 def build_dim_aeroplane(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the plane dimension: planes with model specs, hashed key and size band."""
     use_utc(spark)
     s = Star.load(spark, root)
     return publish_table(s.dim_aeroplane, "dim_aeroplane").select(*DIM_AEROPLANE_COLUMNS)
 
 
 def build_dim_location(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the location dimension: every trip city, hashed, with gazetteer geography."""
     use_utc(spark)
     s = Star.load(spark, root)
     return publish_table(s.dim_location, "dim_location").select(*DIM_LOCATION_COLUMNS)
 
 
 def build_dim_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the trip dimension: plane and location keys, UTC times, whole-hour duration, haul band."""
     use_utc(spark)
     s = Star.load(spark, root)
     return publish_table(s.dim_trip, "dim_trip").select(*DIM_TRIP_COLUMNS)

@@ -25,18 +25,22 @@ def _feeds(spark: SparkSession, root: str) -> Feeds:
 
 
 def check_order_keys_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Landed order rows missing an order, customer or trip id: one row per row and missing id column."""
     return Q.check_not_null(_feeds(spark, root).orders, ORDER_KEYS)
 
 
 def check_unique_order_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Order ids on more than one landed order row (exact repeats and versions alike), with their row counts."""
     return Q.check_unique(_feeds(spark, root).orders, "order_id")
 
 
 def check_accepted_order_status(spark: SparkSession, root: str) -> DataFrame:
+    """Status texts outside Booked, Finished and Cancelled (exact match), with their row counts."""
     return Q.check_accepted_values(_feeds(spark, root).orders, "status", Q.ORDER_STATUSES)
 
 
 def check_accepted_group_type(spark: SparkSession, root: str) -> DataFrame:
+    """Customer group types outside Company, Private Group and Organisation (exact match), with their row counts."""
     return Q.check_accepted_values(_feeds(spark, root).groups, "type", Q.GROUP_TYPES)
 
 
@@ -53,6 +57,7 @@ def check_order_relationships(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_trip_plane_relationship(spark: SparkSession, root: str) -> DataFrame:
+    """Plane ids named by trips (read as whole numbers) that no landed plane carries, with trip row counts."""
     f = _feeds(spark, root)
     trips = f.trips.select(F.col("airplane_id").try_cast("bigint").alias("airplane_id"))
     return Q.check_relationships(trips, "airplane_id", f.planes, "airplane_id").select(
@@ -61,32 +66,39 @@ def check_trip_plane_relationship(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_positive_fact_price(spark: SparkSession, root: str) -> DataFrame:
+    """Order fact rows priced at or below zero; NULL prices pass."""
     use_utc(spark)
     fact = Star.load(spark, root).fct_orders
     return Q.check_positive(fact, "price_eur").select("order_id", "trip_key", "customer_key", "price_eur", "_loaded_at")
 
 
 def check_trip_timestamp_format(spark: SparkSession, root: str) -> DataFrame:
+    """Trip departure and arrival texts without timestamp shape, one row per row and column."""
     return Q.check_timestamp_format(_feeds(spark, root).trips, ["start_timestamp", "end_timestamp"], keep=["trip_id"])
 
 
 def check_order_daily_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Load dates whose order row count is below one (a date without rows forms no group)."""
     return Q.check_row_count(_feeds(spark, root).orders, min_value=1)
 
 
 def check_missing_order_load_days(spark: SparkSession, root: str) -> DataFrame:
+    """Dates between the first and last order load date on which no order row landed."""
     return Q.check_missing_load_days(_feeds(spark, root).orders)
 
 
 def detect_order_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Daily order loads against the mean of the previous fourteen days, flagging five-fold jumps or drops."""
     return Q.check_volume_anomaly(_feeds(spark, root).orders, lookback_days=14, threshold=5.0)
 
 
 def recent_null_order_keys(spark: SparkSession, root: str, as_of: str = NIGHTLY_AS_OF) -> DataFrame:
+    """Order rows landed in the 24 hours before ``as_of`` that miss an order, customer or trip id."""
     return Q.check_recent_not_null(_feeds(spark, root).orders, ORDER_KEYS, hours=24, as_of=as_of)
 
 
 def recent_duplicate_order_ids(spark: SparkSession, root: str, as_of: str = NIGHTLY_AS_OF) -> DataFrame:
+    """Order ids repeated among rows landed in the 24 hours before ``as_of`` (NULL counts as a value)."""
     return Q.check_recent_unique(_feeds(spark, root).orders, "order_id", hours=24, as_of=as_of)
 
 
@@ -101,11 +113,13 @@ def recent_order_orphans(spark: SparkSession, root: str, as_of: str = NIGHTLY_AS
 
 
 def fact_recent_checks(spark: SparkSession, root: str, as_of: str = NIGHTLY_AS_OF) -> DataFrame:
+    """Missing keys and repeated order ids among fact rows loaded in the 72 hours before ``as_of``."""
     use_utc(spark)
     return Q.fact_recent_checks(Star.load(spark, root).fct_orders, hours=72, as_of=as_of)
 
 
 def source_freshness(spark: SparkSession, root: str, as_of: str = FRESHNESS_AS_OF) -> DataFrame:
+    """Newest load time per feed, its age at ``as_of`` and pass, warn (over 12 h) or error (over 24 h)."""
     f = _feeds(spark, root).by_name()
     return Q.source_freshness({name: f[name] for name in LOADED_FEEDS}, as_of=as_of)
 
@@ -117,6 +131,7 @@ def source_quality_report(spark: SparkSession, root: str, as_of: str = NIGHTLY_A
 
 
 def star_tables(star: Star) -> dict[str, DataFrame]:
+    """The dimensions and fact that the declared output checks look at, by table name."""
     return {
         "dim_customer": star.dim_customer,
         "dim_aeroplane": star.dim_aeroplane,

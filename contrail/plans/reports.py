@@ -40,50 +40,62 @@ def _tables(spark: SparkSession, root: str) -> M.StarTables:
 
 
 def revenue_by_origin_country(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of all booked seats by the country of the trip's origin city."""
     return M.revenue_by_country(_tables(spark, root), "origin")
 
 
 def revenue_by_destination_country(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of all booked seats by the country of the trip's destination city."""
     return M.revenue_by_country(_tables(spark, root), "destination")
 
 
 def revenue_by_plane_size(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of all booked seats by the size band of the plane flying the trip."""
     return M.revenue_by_plane_size(_tables(spark, root))
 
 
 def revenue_by_customer_type(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of all booked seats by customer type: the group's type or Individual."""
     return M.revenue_by_customer_type(_tables(spark, root))
 
 
 def customers_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ordering customers per customer type."""
     return M.customers_by_type(_tables(spark, root))
 
 
 def orders_by_trip_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Seats booked and revenue for short, medium and long haul trips."""
     return M.orders_by_trip_distance(_tables(spark, root))
 
 
 def orders_by_price_category(spark: SparkSession, root: str) -> DataFrame:
+    """Seats booked and revenue by price band."""
     return M.orders_by_price_category(_tables(spark, root))
 
 
 def orders_by_plane_size(spark: SparkSession, root: str) -> DataFrame:
+    """Seats booked and distinct customers per plane size band."""
     return M.orders_by_plane_size(_tables(spark, root))
 
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ordering customers per day, dating each order by its trip's departure."""
     return M.daily_active_users(_tables(spark, root))
 
 
 def monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ordering customers per calendar month of departure."""
     return M.monthly_active_users(_tables(spark, root))
 
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of distinct ordering customers per departure day, for dashboards at scale."""
     return M.approx_active_users(_tables(spark, root), "order_date")
 
 
 def approx_monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of distinct ordering customers per departure month."""
     return M.approx_active_users(_tables(spark, root), "month")
 
 
@@ -99,27 +111,33 @@ def slice_orders(spark: SparkSession, root: str, measures=SLICE_MEASURES, by=SLI
 
 
 def revenue_by_customer_group(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, seats and distinct customers per customer group account."""
     return M.revenue_by_customer_group(_tables(spark, root))
 
 
 def revenue_rollup_by_geography(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and seats by origin continent and country, with continent subtotals and a grand total."""
     return M.revenue_rollup_by_geography(_tables(spark, root))
 
 
 def top_routes_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty city pairs with the most revenue, with seats booked."""
     s = _star(spark, root)
     return M.top_routes_by_revenue(s.fct_orders, s.stage_trip, 20)
 
 
 def weekly_revenue_moving_average(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per departure week (from Monday) with a four-week trailing mean."""
     return M.weekly_revenue_moving_average(_star(spark, root).fct_orders, 4)
 
 
 def customer_lifetime_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: distinct orders, seats, revenue and first and last order dates."""
     return M.customer_lifetime_summary(_star(spark, root).fct_orders)
 
 
 def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers grouped by first active month, with how many are active in each later month."""
     return M.monthly_cohort_retention(_star(spark, root).fct_orders)
 
 
@@ -127,42 +145,51 @@ def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_order_status(spark: SparkSession, root: str) -> DataFrame:
+    """Every order's newest landed version(s), with its number of distinct versions."""
     return history.latest_order_status(_star(spark, root).feeds.orders)
 
 
 def current_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer's newest landed record(s), under staged column names."""
     return history.current_customers(_star(spark, root).feeds.customers)
 
 
 def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How often orders move from one status to another between successive landed versions."""
     return history.order_status_transitions(_star(spark, root).feeds.orders)
 
 
 def cancellation_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Share of current orders that are cancelled, per departure month."""
     s = _star(spark, root)
     return history.cancellation_rate_by_month(history.latest_order_status(s.feeds.orders), s.stage_trip)
 
 
 def double_booked_seats(spark: SparkSession, root: str) -> DataFrame:
+    """Seats on a trip held by two or more different live orders."""
     return history.double_booked_seats(history.latest_order_status(_star(spark, root).feeds.orders))
 
 
 def seat_load_factor(spark: SparkSession, root: str) -> DataFrame:
+    """Per trip: distinct live booked seats against the largest seat capacity of its planes."""
     s = _star(spark, root)
     return history.seat_load_factor(s.feeds.trips, history.latest_order_status(s.feeds.orders), s.dim_aeroplane)
 
 
 def late_order_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Per load day: order rows landed only after their trip had departed, and the longest delay."""
     s = _star(spark, root)
     return history.late_order_loads(s.feeds.orders, s.stage_trip)
 
 
 def gazetteer_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Trip cities the gazetteer cannot place, with how many trip rows name them."""
     s = _star(spark, root)
     return history.gazetteer_coverage(s.feeds.trips, s.feeds.gazetteer)
 
 
 def approx_route_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile seat price per route, with the exact price count."""
     s = _star(spark, root)
     return history.approx_route_price_quantiles(s.stage_order, s.stage_trip)
 
@@ -171,14 +198,17 @@ def approx_route_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def city_network_components(spark: SparkSession, root: str) -> DataFrame:
+    """Cities grouped into connected parts of the route network, named by their smallest city."""
     return graph.city_network_components(_star(spark, root).feeds.trips)
 
 
 def hub_reachability_hops(spark: SparkSession, root: str) -> DataFrame:
+    """Fewest trip legs from the busiest departure city to every city it reaches."""
     return graph.hub_reachability_hops(_star(spark, root).feeds.trips)
 
 
 def plane_overlapping_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of trips flown by the same plane whose flight times overlap."""
     return intervals.plane_overlapping_trips(_star(spark, root).stage_trip)
 
 
