@@ -69,3 +69,24 @@ def test_refresh_replay_changes_nothing(spark):
     once = once.checkpoint()
     again = incremental.upsert(once, fct_orders(stage_order(incremental.increment(s.feeds.orders, target)), trips, customers))
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
+
+
+def test_batches_add_up_to_full_build(spark):
+    """With fixed dimensions and rising load times, refreshing batch by batch equals one full build."""
+    from contrail.plans.build import refresh_fact
+
+    s = Star.load(spark, scale_dir(SCALE))
+    trips, customers = s.dim_trip, s.dim_customer
+    orders = incremental.newest_per_key(
+        s.feeds.orders.where(F.col("order_id").isNotNull() & F.col("_loaded_at").isNotNull()), "order_id"
+    ).checkpoint()
+    cuts = ["2024-06-01 00:00:00", "2025-01-01 00:00:00"]
+    first = orders.where(F.col("_loaded_at") < F.lit(cuts[0]).cast("timestamp"))
+    fact = refresh_fact(first, trips, customers).checkpoint()
+    upto = [F.lit(c).cast("timestamp") for c in cuts[1:]] + [None]
+    for bound in upto:
+        landed = orders if bound is None else orders.where(F.col("_loaded_at") < bound)
+        fact = refresh_fact(landed, trips, customers, target=fact).checkpoint()
+    full = refresh_fact(orders, trips, customers)
+    key = str
+    assert sorted(map(tuple, fact.collect()), key=key) == sorted(map(tuple, full.collect()), key=key)
