@@ -85,35 +85,59 @@ MEASURES = ("revenue", "seats", "customers", "orders")
 ORDER_LEVEL = ("status", "price_category", "seat_no")
 
 
-def reduced_fact(star: StarTables, order_attrs: Sequence[str], keep_order_id: bool) -> DataFrame:
-    """The fact summed per trip, customer and order-level attribute, built from staged orders.
-
-    Orders are aggregated map-side before any join, so a customer booking
-    many seats on a trip (or a third of all rows) reaches the joins as a
-    handful of sums.  Joining the dimensions afterwards multiplies each sum by
-    the matching dimension rows, exactly as the row-level fact does, so every
-    sum over the result equals the same sum over the fact.  Columns:
-    ``trip_key``, ``customer_key``, ``order_date``, the attributes, optionally
+def reduced_fact(
+    star: StarTables,
+    order_attrs: Sequence[str],
+    keep_order_id: bool,
+    keep_trip_key: bool,
+    keep_order_date: bool,
+) -> DataFrame:
+    """The fact's sums per customer and the attributes a slice needs, built from staged orders.
+
+    Each order meets its trip's multiplicity (how many trip dimension rows
+    share its trip id, per needed trip attribute) and is then summed per
+    customer id and needed attribute.  That sum is combined map-side, so an
+    account holding a third of all orders reaches the customer join as one
+    row per task instead of one row per seat.  The customer dimension's
+    multiplicity is applied last.  Every sum over the result equals the same
+    sum over the row-level fact.  Columns: ``customer_key``, the kept trip
+    columns (``trip_key``, ``order_date``), the order attributes, optionally
     ``order_id``, and the partial sums ``_revenue`` and ``_seats``.
     """
     from contrail.functions import order_date, price_category
 
+    trip_cols = []
+    if keep_trip_key:
+        trip_cols.append(F.col("trip_key"))
+    if keep_order_date:
+        trip_cols.append(order_date("start_timestamp").alias("order_date"))
+    trips = star.dim_trip.groupBy(F.col("trip_id").alias("_trip_id"), *trip_cols).agg(
+        F.count(F.lit(1)).alias("_n_trip")
+    )
     orders = star.stage_order
+    with_trip = orders.join(trips, orders["trip_id"] == trips["_trip_id"], "left")
+    n_trip = F.coalesce(F.col("_n_trip"), F.lit(1))
     attrs = {a: (price_category("price_eur") if a == "price_category" else F.col(a)) for a in order_attrs}
-    keys = [F.col("trip_id"), F.col("customer_id"), *[c.alias(a) for a, c in attrs.items()]]
+    trip_names = (["trip_key"] if keep_trip_key else []) + (["order_date"] if keep_order_date else [])
+    keys = [F.col("customer_id"), *[F.col(t) for t in trip_names], *[c.alias(a) for a, c in attrs.items()]]
     if keep_order_id:
         keys.append(F.col("order_id"))
-    sums = orders.groupBy(*keys).agg(
-        F.sum("price_eur").alias("_revenue"), F.count(F.lit(1)).cast("bigint").alias("_seats")
+    per_customer = with_trip.groupBy(*keys).agg(
+        F.sum(F.col("price_eur") * n_trip).alias("_rev"), F.sum(n_trip).alias("_n")
     )
-    t = star.dim_trip.select(
-        F.col("trip_id").alias("_trip_id"), "trip_key", order_date("start_timestamp").alias("order_date")
+    customers = star.dim_customer.groupBy(F.col("customer_id").alias("_customer_id"), "customer_key").agg(
+        F.count(F.lit(1)).alias("_n_customer")
+    )
+    joined = per_customer.join(customers, per_customer["customer_id"] == customers["_customer_id"], "left")
+    n_customer = F.coalesce(F.col("_n_customer"), F.lit(1))
+    return joined.select(
+        "customer_key",
+        *trip_names,
+        *attrs,
+        *(["order_id"] if keep_order_id else []),
+        (F.col("_rev") * n_customer).alias("_revenue"),
+        (F.col("_n") * n_customer).alias("_seats"),
     )
-    c = star.dim_customer.select(F.col("customer_id").alias("_customer_id"), "customer_key")
-    joined = sums.join(t, sums["trip_id"] == t["_trip_id"], "left")
-    joined = joined.join(c, joined["customer_id"] == c["_customer_id"], "left")
-    cols = ["trip_key", "customer_key", "order_date", *attrs, *(["order_id"] if keep_order_id else [])]
-    return joined.select(*cols, "_revenue", "_seats")
 
 
 def _fact_attribute(fact: DataFrame, name: str) -> Column:
@@ -150,7 +174,14 @@ def slice_orders(
     factorized = star.stage_order is not None and star.dim_trip is not None and star.dim_customer is not None
     if factorized:
         order_attrs = [b for b in fact_attrs if b in ORDER_LEVEL]
-        fact = reduced_fact(star, order_attrs, "orders" in measures)
+        dated = any(b in ("order_date", "month", "week_start") for b in fact_attrs)
+        fact = reduced_fact(
+            star,
+            order_attrs,
+            keep_order_id="orders" in measures,
+            keep_trip_key="trip" in roles or "trip_key" in fact_attrs or where is not None,
+            keep_order_date=dated or where is not None,
+        )
         revenue_part, seats_part = F.sum("_revenue"), F.sum("_seats")
     else:
         fact = star.fct_orders
@@ -231,8 +262,13 @@ def revenue_by_customer_type(star: StarTables) -> DataFrame:
 
 
 def customers_by_type(star: StarTables) -> DataFrame:
-    """Distinct ordering customers per type; orders without a customer are left out."""
-    return slice_orders(star, ["customers"], ["customer_type"], where=F.col("customer_key").isNotNull())
+    """Distinct ordering customers per type; orders without a customer are left out.
+
+    Orders without a customer key match no customer row and form the NULL
+    type, while a matched customer always has a type; so dropping the NULL
+    type leaves out exactly those orders.
+    """
+    return slice_orders(star, ["customers"], ["customer_type"]).where(F.col("customer_type").isNotNull())
 
 
 def orders_by_trip_distance(star: StarTables) -> DataFrame:
@@ -248,8 +284,14 @@ def orders_by_plane_size(star: StarTables) -> DataFrame:
 
 
 def _active(star: StarTables, period: str) -> DataFrame:
-    active = F.col("order_date").isNotNull() & F.col("customer_key").isNotNull()
-    return slice_orders(star, ["customers"], [period], where=active).withColumnRenamed("customers", "active_users")
+    """Distinct customers per period, over orders with a date and a customer.
+
+    Orders without a customer add no distinct customer, so a period is kept
+    when it has a date and at least one customer.
+    """
+    out = slice_orders(star, ["customers"], [period])
+    out = out.where(F.col(period).isNotNull() & (F.col("customers") > 0))
+    return out.withColumnRenamed("customers", "active_users")
 
 
 def daily_active_users(star: StarTables) -> DataFrame:
@@ -269,7 +311,7 @@ def approx_active_users(star: StarTables, period: str = "order_date", rsd: float
     customers a day has; ``rsd`` 0.01 keeps estimates well within 5%.
     """
     if star.stage_order is not None and star.dim_trip is not None and star.dim_customer is not None:
-        source = reduced_fact(star, [], False)
+        source = reduced_fact(star, [], False, keep_trip_key=False, keep_order_date=True)
     else:
         source = star.fct_orders
     fact = source.where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
