@@ -133,9 +133,19 @@ def check_timestamp_format(df: DataFrame, cols: Sequence[str], keep: Sequence[st
     return exploded.select(*keep, "_bad.check_column", "_bad.value")
 
 
-def check_row_count(df: DataFrame, ts: str = "_loaded_at", min_value: int | None = 1, max_value: int | None = None) -> DataFrame:
-    """Load dates (NULL load times form one group) whose row count is outside inclusive bounds."""
-    counted = df.groupBy(utc_date(ts).alias("load_date")).agg(F.count(F.lit(1)).alias("n_records"))
+def check_row_count(
+    df: DataFrame,
+    ts: str = "_loaded_at",
+    min_value: int | None = 1,
+    max_value: int | None = None,
+    group_by: Sequence[str] = (),
+) -> DataFrame:
+    """Groups whose row count is outside inclusive bounds.
+
+    Rows are grouped by the UTC load date (NULL load times form one group),
+    and further by ``group_by`` columns when given.
+    """
+    counted = df.groupBy(utc_date(ts).alias("load_date"), *group_by).agg(F.count(F.lit(1)).alias("n_records"))
     outside = F.lit(False)
     if min_value is not None:
         outside = outside | (F.col("n_records") < min_value)
@@ -165,19 +175,28 @@ def check_missing_load_days(df: DataFrame, ts: str = "_loaded_at") -> DataFrame:
 
 
 def check_volume_anomaly(
-    df: DataFrame, ts: str = "_loaded_at", lookback_days: int = 14, threshold: float = 5.0
+    df: DataFrame,
+    ts: str = "_loaded_at",
+    lookback_days: int = 14,
+    threshold: float = 5.0,
+    direction: str = "both",
 ) -> DataFrame:
     """Daily counts with the mean of the previous ``lookback_days`` dates and an anomaly flag.
 
     A day is anomalous at or above ``threshold`` times the trailing mean, or
     at or below the mean divided by ``threshold``; days without history, or
-    with a zero mean, are not.  The window runs over one row per calendar day.
+    with a zero mean, are not.  ``direction`` "high" or "low" keeps only one
+    of the two tests.  The window runs over one row per calendar day.
     """
+    if direction not in ("both", "high", "low"):
+        raise ValueError(f"direction must be both, high or low, not {direction!r}")
     daily = daily_counts(df, ts)
     w = Window.orderBy("load_date").rowsBetween(-lookback_days, -1)
     with_mean = daily.select("load_date", "n_records", F.avg(F.col("n_records").cast("double")).over(w).alias("trailing_mean"))
     m, n = F.col("trailing_mean"), F.col("n_records")
-    flag = F.when(m.isNull() | (m == 0), F.lit(False)).otherwise((n >= m * threshold) | (n <= m / threshold))
+    high, low = n >= m * threshold, n <= m / threshold
+    test = high | low if direction == "both" else (high if direction == "high" else low)
+    flag = F.when(m.isNull() | (m == 0), F.lit(False)).otherwise(test)
     return with_mean.select("load_date", "n_records", "trailing_mean", flag.alias("is_anomaly"))
 
 

@@ -93,18 +93,9 @@ def point_table(spark: SparkSession, name: str, path: str, database: str = DEFAU
     if spark.catalog.tableExists(qualified):
         spark.sql(f"DROP TABLE {_quote(qualified)}")
     spark.catalog.createTable(qualified, path=path, source="parquet")
-    if spark.catalog.listTables(database) and _is_partitioned(spark, qualified):
-        spark.sql(f"MSCK REPAIR TABLE {_quote(qualified)}")
     return qualified
 
 
-def _is_partitioned(spark: SparkSession, qualified: str) -> bool:
-    try:
-        return any(c.isPartition for c in spark.catalog.listColumns(qualified))
-    except Exception:
-        return False
-
-
 def publish_table(
     df: DataFrame,
     name: str,

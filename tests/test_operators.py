@@ -164,3 +164,20 @@ def test_interval_overlap_matches_brute_force(spark):
                 want.add((g1, i1, i2))
     assert got == want
     assert (0, 500, 501) not in got
+
+
+def test_volume_anomaly_directions_and_row_count_groups(spark):
+    days = [(datetime(2024, 1, d), "a") for d in range(1, 16) for _ in range(10)]
+    days += [(datetime(2024, 1, 16), "a")] * 60 + [(datetime(2024, 1, 17), "b")]
+    df = spark.createDataFrame(days, "_loaded_at timestamp, src string")
+    both = {str(r.load_date): r.is_anomaly for r in quality.check_volume_anomaly(df).collect()}
+    high = {str(r.load_date): r.is_anomaly for r in quality.check_volume_anomaly(df, direction="high").collect()}
+    low = {str(r.load_date): r.is_anomaly for r in quality.check_volume_anomaly(df, direction="low").collect()}
+    assert both["2024-01-16"] and both["2024-01-17"] and not both["2024-01-02"]
+    assert high["2024-01-16"] and not high["2024-01-17"]
+    assert low["2024-01-17"] and not low["2024-01-16"]
+    assert not both["2024-01-01"]
+    grouped = quality.check_row_count(df, min_value=2, group_by=["src"]).collect()
+    assert [(str(r.load_date), r.src, r.n_records) for r in grouped] == [("2024-01-17", "b", 1)]
+    with pytest.raises(ValueError):
+        quality.check_volume_anomaly(df, direction="sideways")

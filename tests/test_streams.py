@@ -97,3 +97,20 @@ def test_stream_order_dedupe_restart(spark, scratch, landing):
 
 def test_stream_hourly_loads_restart(spark, scratch, landing):
     run_twice_and_replay(spark, scratch, landing, streams.stream_hourly_order_loads, "stream_hourly_order_loads")
+
+
+def test_hourly_loads_with_lenient_watermark_is_exact(spark, scratch, landing):
+    files = land(landing)
+    write(files, slice(0, None), landing)
+    con = duck(scale_dir(SCALE))
+    want = rows_of_duck(con, SQL["stream_hourly_order_loads"])
+    got = streams.stream_hourly_order_loads(
+        spark,
+        scale_dir(SCALE),
+        target=os.path.join(scratch, "target-hourly-wm"),
+        checkpoint=os.path.join(scratch, "cp-hourly-wm"),
+        source=landing,
+        max_files_per_trigger=1,
+        watermark="3650 days",
+    )
+    assert_same_rows(rows_of_spark(got), want, "hourly with watermark")
