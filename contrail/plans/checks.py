@@ -65,6 +65,18 @@ def check_trip_plane_relationship(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def check_customer_group_relationship(spark: SparkSession, root: str) -> DataFrame:
+    """Customer group ids that no landed group row carries, with the customer rows naming them.
+
+    Such customers count as Individual in the customer dimension, so a
+    growing list here means group records are not landing.
+    """
+    f = _feeds(spark, root)
+    return Q.check_relationships(f.customers, "customer_group_id", f.groups, "id").select(
+        F.col("missing_id").alias("customer_group_id"), "n_records"
+    )
+
+
 def check_positive_fact_price(spark: SparkSession, root: str) -> DataFrame:
     """Order fact rows priced at or below zero; NULL prices pass."""
     use_utc(spark)

@@ -90,9 +90,15 @@ def point_table(spark: SparkSession, name: str, path: str, database: str = DEFAU
     """Make ``database.name`` the table stored at ``path``, replacing any previous one."""
     ensure_database(spark, database)
     qualified = f"{database}.{name}"
-    if spark.catalog.tableExists(qualified):
-        spark.sql(f"DROP TABLE {_quote(qualified)}")
-    spark.catalog.createTable(qualified, path=path, source="parquet")
+    for attempt in range(3):
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(qualified)}")
+        try:
+            spark.catalog.createTable(qualified, path=path, source="parquet")
+            return qualified
+        except Exception:
+            # another job may have re-pointed the same name in between; try again
+            if attempt == 2:
+                raise
     return qualified
 
 
