@@ -156,9 +156,9 @@ def slice_orders(
 ) -> DataFrame:
     """Fact measures grouped by any attributes; see ``ATTRIBUTES`` and ``MEASURES``.
 
-    ``where`` filters fact rows before anything else; it may use
-    ``trip_key``, ``customer_key``, ``order_date`` and the order-level
-    attributes (``status``, ``price_category``, ``seat_no``).
+    ``where`` filters fact rows before anything else and may use any fact
+    column; a filtered slice is computed from the row-level fact, since the
+    filter may need columns that the pre-join sums do not keep.
     revenue is the sum of prices (NULL ignored), seats the sum of
     ``num_orders``, customers the distinct non-NULL customer keys and orders
     the distinct non-NULL order ids.
@@ -171,7 +171,9 @@ def slice_orders(
         roles.add("trip")
 
     fact_attrs = [b for b in by if ATTRIBUTES[b][0] == "fact"]
-    factorized = star.stage_order is not None and star.dim_trip is not None and star.dim_customer is not None
+    factorized = (
+        where is None and star.stage_order is not None and star.dim_trip is not None and star.dim_customer is not None
+    )
     if factorized:
         order_attrs = [b for b in fact_attrs if b in ORDER_LEVEL]
         dated = any(b in ("order_date", "month", "week_start") for b in fact_attrs)
@@ -179,8 +181,8 @@ def slice_orders(
             star,
             order_attrs,
             keep_order_id="orders" in measures,
-            keep_trip_key="trip" in roles or "trip_key" in fact_attrs or where is not None,
-            keep_order_date=dated or where is not None,
+            keep_trip_key="trip" in roles or "trip_key" in fact_attrs,
+            keep_order_date=dated,
         )
         revenue_part, seats_part = F.sum("_revenue"), F.sum("_seats")
     else:

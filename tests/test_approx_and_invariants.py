@@ -90,3 +90,31 @@ def test_batches_add_up_to_full_build(spark):
     full = refresh_fact(orders, trips, customers)
     key = str
     assert sorted(map(tuple, fact.collect()), key=key) == sorted(map(tuple, full.collect()), key=key)
+
+
+def test_factorized_slices_equal_row_level_slices(spark):
+    """Slices summed before the joins equal slices over the row-level fact."""
+    import dataclasses
+
+    from tests.compare import assert_same_rows, rows_of_spark
+
+    s = Star.load(spark, scale_dir("sf0.001"))
+    fast = reports.star_tables(s)
+    slow = dataclasses.replace(fast, stage_order=None)
+    cases = [
+        (["revenue", "seats", "customers", "orders"], ["status", "month"]),
+        (["revenue", "orders"], ["price_category", "destination_region", "engine_type"]),
+        (["seats", "customers"], ["week_start", "customer_group_type"]),
+        (["revenue"], ["seat_no", "trip_distance_category", "origin_city"]),
+        (["customers", "revenue"], ["order_date", "manufacturer", "customer_name"]),
+    ]
+    for measures, by in cases:
+        got = rows_of_spark(M.slice_orders(fast, measures, by))
+        want = rows_of_spark(M.slice_orders(slow, measures, by))
+        assert_same_rows(got, want, f"{measures} by {by}")
+    where = F.col("status") == "Booked"
+    assert_same_rows(
+        rows_of_spark(M.slice_orders(fast, ["revenue", "customers"], ["origin_country"], where)),
+        rows_of_spark(M.slice_orders(slow, ["revenue", "customers"], ["origin_country"], where)),
+        "with where",
+    )
