@@ -154,24 +154,32 @@ def check_row_count(
     return counted.where(outside)
 
 
-def daily_counts(df: DataFrame, ts: str = "_loaded_at") -> DataFrame:
-    """Rows per UTC load date for every date from the first to the last, zero-filled.
+def daily_counts(df: DataFrame, ts: str = "_loaded_at", start=None, end=None) -> DataFrame:
+    """Rows per UTC load date for every date of a range, zero-filled.
 
-    The calendar is generated from the one-row min/max aggregate, so it is
-    bounded by the span of dates, not by the rows.
+    The range runs from ``start`` to ``end`` (dates, both included), each
+    defaulting to the first or last load date.  The calendar is generated from
+    a one-row aggregate, so it is bounded by the span of dates, not by the
+    rows.
     """
     loaded = df.where(F.col(ts).isNotNull())
     counts = loaded.groupBy(utc_date(ts).alias("load_date")).agg(F.count(F.lit(1)).alias("_n"))
     bounds = counts.agg(F.min("load_date").alias("lo"), F.max("load_date").alias("hi"))
-    calendar = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("load_date"))
+    if start is not None:
+        bounds = bounds.withColumn("lo", F.lit(start).cast("date"))
+    if end is not None:
+        bounds = bounds.withColumn("hi", F.lit(end).cast("date"))
+    calendar = bounds.where(F.col("lo").isNotNull() & (F.col("lo") <= F.col("hi"))).select(
+        F.explode(F.sequence("lo", "hi")).alias("load_date")
+    )
     return calendar.join(counts, "load_date", "left").select(
         "load_date", F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_records")
     )
 
 
-def check_missing_load_days(df: DataFrame, ts: str = "_loaded_at") -> DataFrame:
-    """Dates between the first and last load date on which nothing was loaded."""
-    return daily_counts(df, ts).where(F.col("n_records") == 0).select("load_date")
+def check_missing_load_days(df: DataFrame, ts: str = "_loaded_at", start=None, end=None) -> DataFrame:
+    """Dates of a range (default: first to last load date) on which nothing was loaded."""
+    return daily_counts(df, ts, start, end).where(F.col("n_records") == 0).select("load_date")
 
 
 def check_volume_anomaly(

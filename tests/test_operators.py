@@ -181,3 +181,11 @@ def test_volume_anomaly_directions_and_row_count_groups(spark):
     assert [(str(r.load_date), r.src, r.n_records) for r in grouped] == [("2024-01-17", "b", 1)]
     with pytest.raises(ValueError):
         quality.check_volume_anomaly(df, direction="sideways")
+
+
+def test_missing_load_days_with_explicit_range(spark):
+    df = spark.createDataFrame([(datetime(2024, 1, 2, 5),), (datetime(2024, 1, 4, 5),), (None,)], "_loaded_at timestamp")
+    default = [str(r.load_date) for r in quality.check_missing_load_days(df).collect()]
+    assert default == ["2024-01-03"]
+    wide = sorted(str(r.load_date) for r in quality.check_missing_load_days(df, start="2024-01-01", end="2024-01-05").collect())
+    assert wide == ["2024-01-01", "2024-01-03", "2024-01-05"]
