@@ -146,13 +146,21 @@ def seat_load_factor(trips: DataFrame, latest: DataFrame, dim_aeroplane: DataFra
 
 
 def late_order_loads(orders: DataFrame, stage_trip: DataFrame) -> DataFrame:
-    """Per UTC load day: order rows landed after their trip's departure, and the largest delay."""
+    """Per UTC load day: order rows landed after their trip's departure, and the largest delay.
+
+    Rows are first counted per trip and load time, so files landed many times
+    over collapse map-side before meeting the departures.
+    """
     dep = trip_departures(stage_trip)
-    rows = orders.where(F.col("_loaded_at").isNotNull() & F.col("trip_id").isNotNull()).select("trip_id", "_loaded_at")
+    rows = (
+        orders.where(F.col("_loaded_at").isNotNull() & F.col("trip_id").isNotNull())
+        .groupBy("trip_id", "_loaded_at")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
     late = rows.join(dep, "trip_id", "inner").where(F.col("_loaded_at") > F.col("departure"))
     delay = (F.unix_micros("_loaded_at") - F.unix_micros("departure")) / F.lit(3_600_000_000.0)
     return late.groupBy(F.to_date("_loaded_at").alias("load_date")).agg(
-        F.count(F.lit(1)).alias("late_rows"), F.max(delay).alias("max_delay_hours")
+        F.sum("_rows").cast("bigint").alias("late_rows"), F.max(delay).alias("max_delay_hours")
     )
 
 
