@@ -258,9 +258,12 @@ class Check:
     source: DataFrame | None = None
     condition: Column | None = None
     distinct_values: bool = False
+    weight: str | None = None
 
     def counted(self) -> DataFrame:
-        return self.failures.agg(F.count(F.lit(1)).alias("failures")).select(
+        """Failures as a count of offending rows, or the sum of ``weight`` when rows are pre-counted."""
+        total = F.count(F.lit(1)) if self.weight is None else F.coalesce(F.sum(self.weight), F.lit(0))
+        return self.failures.agg(total.alias("failures")).select(
             F.lit(self.table).alias("table_name"),
             F.lit(self.name).alias("check_name"),
             F.lit(self.column).alias("column_name"),
@@ -333,16 +336,13 @@ def source_checks(feeds: Mapping[str, DataFrame], mode: str = "recent", as_of: A
             return Check(table, "unique", col, check_unique(df, col))
         return Check(table, "recent_unique", col, check_recent_unique(df, col, hours=hours, as_of=as_of))
 
-    def relation(table: str, col: str, parent: str, field: str) -> Check:
-        child = feeds[table]
-        if full:
-            return Check(table, f"relationships:{parent}.{field}", col, orphan_rows(child, col, feeds[parent], field))
-        return Check(
-            table,
-            f"recent_relationships:{parent}.{field}",
-            col,
-            check_recent_relationships(child, col, feeds[parent], field, hours=hours, as_of=as_of),
-        )
+    def relation(table: str, col: str, parent: str, field: str, child: DataFrame | None = None) -> Check:
+        """Orphan child rows, counted per key before the anti join and summed."""
+        rows = feeds[table] if child is None else child
+        scoped = rows if full else recent(rows, hours=hours, as_of=as_of)
+        name = ("relationships" if full else "recent_relationships") + f":{parent}.{field}"
+        orphans = check_relationships(scoped, col, feeds[parent], field)
+        return Check(table, name, col, orphans, weight="n_records")
 
     def not_null(table: str, col: str) -> Check:
         return row_check(table, "not_null", col, feeds[table], F.col(col).isNull())
@@ -364,14 +364,7 @@ def source_checks(feeds: Mapping[str, DataFrame], mode: str = "recent", as_of: A
         not_null("trip_feed", "trip_id"),
         unique("trip_feed", "trip_id"),
         not_null("trip_feed", "airplane_id"),
-        Check(
-            "trip_feed",
-            ("relationships" if full else "recent_relationships") + ":aeroplane_feed.airplane_id",
-            "airplane_id",
-            orphan_rows(trip_planes, "airplane_id", feeds["aeroplane_feed"], "airplane_id")
-            if full
-            else check_recent_relationships(trip_planes, "airplane_id", feeds["aeroplane_feed"], "airplane_id", hours=hours, as_of=as_of),
-        ),
+        relation("trip_feed", "airplane_id", "aeroplane_feed", "airplane_id", child=trip_planes),
         Check("order_feed", "row_count_min_1_per_load_date", "_loaded_at", check_row_count(feeds["order_feed"])),
         not_null("order_feed", "order_id"),
         unique("order_feed", "order_id"),

@@ -94,6 +94,9 @@ def point_table(spark: SparkSession, name: str, path: str, database: str = DEFAU
         spark.sql(f"DROP TABLE IF EXISTS {_quote(qualified)}")
         try:
             spark.catalog.createTable(qualified, path=path, source="parquet")
+            if any(c.isPartition for c in spark.catalog.listColumns(qualified)):
+                # the catalog tracks partitions of a partitioned table: register the written ones
+                spark.catalog.recoverPartitions(qualified)
             return qualified
         except Exception:
             # another job may have re-pointed the same name in between; try again

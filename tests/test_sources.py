@@ -68,4 +68,7 @@ def test_fact_is_stored_by_month(spark):
     stored = spark.table("star.fct_orders")
     mismatched = stored.where(~F.col("order_month").eqNullSafe(F.trunc("order_date", "month")))
     assert mismatched.count() == 0
-    assert fact.count() == stored.count()
+    from contrail.operators.star import Star
+
+    built = Star.load(spark, scale_dir("sf0.001")).fct_orders.count()
+    assert built > 0 and fact.count() == built and stored.count() == built
