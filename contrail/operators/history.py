@@ -171,8 +171,10 @@ def gazetteer_coverage(trips: DataFrame, gazetteer: DataFrame) -> DataFrame:
     meets the gazetteer.
     """
     cities = trips.select(F.explode(F.array_distinct(F.array("origin_city", "destination_city"))).alias("city"))
+    from contrail.operators.star import bounded_broadcast
+
     counted = cities.where(F.col("city").isNotNull()).groupBy("city").agg(F.count(F.lit(1)).alias("trip_rows"))
-    return counted.join(gazetteer.select("city"), "city", "left_anti")
+    return counted.join(bounded_broadcast(gazetteer.select("city")), "city", "left_anti")
 
 
 def route_prices(stage_order: DataFrame, stage_trip: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ keep every driving row; a driving row pairs with every matching dimension
 row, so repeated dimension rows multiply, exactly as SQL does.  Keys are MD5
 hashes of natural keys (``contrail.functions.keys``).
 
-Join strategy is left to Spark: the model lookup and the gazetteer are fixed
-and tiny, so the planner's size estimate broadcasts them; customers, trips
-and planes grow with the data, so their joins are shuffled and adaptive
+Join strategy: the model lookup and the gazetteer are fixed lookups, broadcast
+after a bounded count proves them small (``bounded_broadcast``); customers,
+trips and planes grow with the data, so their joins are shuffled and adaptive
 execution switches to a broadcast only when the measured side is small, and
 splits skewed partitions (one travel agency books a tenth of all seats).
 """
@@ -83,10 +83,24 @@ FCT_ORDERS_COLUMNS = [
     "_loaded_at",
 ]
 
+# Largest row count of a fixed lookup (model specs, gazetteer) that is broadcast to every task.
+LOOKUP_BROADCAST_MAX_ROWS = 200_000
+
 CALENDAR_START = date(2020, 1, 1)
 CALENDAR_END = date(2031, 1, 1)
 
 
+def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The count reads at most ``max_rows + 1`` rows, so proving the bound is
+    cheap; a lookup that has grown past it is joined by a shuffle instead.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def dim_customer(customers: DataFrame, groups: DataFrame) -> DataFrame:
     """Staged customers with their group's details, a hashed key and a type."""
     g = groups.select("customer_group_id", "customer_group_type", "customer_group_name", "registry_number")
@@ -106,7 +120,7 @@ def dim_customer(customers: DataFrame, groups: DataFrame) -> DataFrame:
 
 def dim_aeroplane(planes: DataFrame, specs: DataFrame) -> DataFrame:
     """Staged planes with model specs matched on maker and model, keyed and banded."""
-    s = specs.select(
+    s = bounded_broadcast(specs).select(
         F.col("manufacturer").alias("_spec_maker"),
         F.col("airplane_model").alias("_spec_model"),
         "max_seats",
@@ -154,7 +168,7 @@ def dim_location(trips: DataFrame, gazetteer: DataFrame | None = None) -> DataFr
 
 def enrich_locations(locations: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Fill country, region and continent from a gazetteer unique by city."""
-    geo = gazetteer.select(
+    geo = bounded_broadcast(gazetteer).select(
         F.col("city").alias("_geo_city"),
         F.col("country").alias("_country"),
         F.col("region").alias("_region"),

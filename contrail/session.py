@@ -13,10 +13,29 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 
+STATIC_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
+STATIC_BROADCAST_DEFAULT = ("10485760", "10485760b", "10MB", "10m")
+MEASURED_BROADCAST = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+# Largest measured size of a join side that adaptive execution broadcasts.
+MEASURED_BROADCAST_BYTES = "10MB"
+
+
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC: feed times and calendar days are UTC."""
+    """Prepare the session for a job.
+
+    Pins the session time zone to UTC: feed times and calendar days are UTC.
+    Unless the user has chosen a static broadcast threshold, turns off
+    broadcasts decided from size estimates: tables that grow with the data
+    are then broadcast only by adaptive execution, from their measured size,
+    and the fixed lookups only after a bounded count (``bounded_broadcast``).
+    """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    launched = spark.sparkContext.getConf()
+    if not launched.contains(STATIC_BROADCAST) and spark.conf.get(STATIC_BROADCAST, "10485760b") in STATIC_BROADCAST_DEFAULT:
+        if not launched.contains(MEASURED_BROADCAST) and spark.conf.get(MEASURED_BROADCAST, None) in (None, "", "-1"):
+            spark.conf.set(MEASURED_BROADCAST, MEASURED_BROADCAST_BYTES)
+        spark.conf.set(STATIC_BROADCAST, "-1")
     return spark
 
 
