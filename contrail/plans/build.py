@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import staging
-from contrail.operators.incremental import increment, merge_partitions
+from contrail.operators.incremental import increment, merge_into_partitioned_table
 from contrail.operators import specs as model_specs
 from contrail.operators.star import (
     DIM_AEROPLANE_COLUMNS,
@@ -27,9 +27,6 @@ from contrail.operators.star import (
 from contrail.session import use_utc
 from contrail.sources.catalog import (
     DEFAULT_DATABASE,
-    cluster_rows,
-    new_table_path,
-    point_table,
     publish_table,
     publish_view,
     register_source,
@@ -44,10 +41,6 @@ FACT_CLUSTER = ("order_date", "customer_key")
 REFRESH_SPLIT = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
-def _fact_rows_clustered(fact: DataFrame) -> DataFrame:
-    return cluster_rows(fact, FACT_PARTITION, F.trunc("order_date", "month"), FACT_CLUSTER)
-
-
 def store_fact(fact: DataFrame, name: str = "fct_orders", database: str = DEFAULT_DATABASE) -> DataFrame:
     """Store the fact partitioned by month of order date, clustered by date and customer."""
     stored = write_clustered(
@@ -216,12 +209,6 @@ def refresh_fact(
     return upsert(target.select(*FCT_ORDERS_COLUMNS), changes, "order_id")
 
 
-def _emptied_months(months: DataFrame, merged_months: DataFrame) -> list:
-    """Touched months left without rows: dynamic overwrite cannot clear them (a few dates)."""
-    gone = months.join(merged_months, months[FACT_PARTITION].eqNullSafe(merged_months[FACT_PARTITION]), "left_anti")
-    return [r[0] for r in gone.collect()]
-
-
 def incremental_fct_orders(spark: SparkSession, root: str, split: datetime = REFRESH_SPLIT) -> DataFrame:
     """Refresh a stored fact with the orders landed after its high-water mark.
 
@@ -234,36 +221,17 @@ def incremental_fct_orders(spark: SparkSession, root: str, split: datetime = REF
     s = Star.load(spark, root)
     trips = s.dim_trip
     customers = s.dim_customer
-    path = new_table_path(spark, "fct_orders_incremental")
+    name = "fct_orders_incremental"
     initial = fct_orders(staging.stage_order(s.feeds.orders.where(F.col("_loaded_at") < F.lit(split))), trips, customers)
-    _fact_rows_clustered(initial).write.mode("errorifexists").partitionBy(FACT_PARTITION).parquet(path)
-
-    stored = spark.read.parquet(path)
+    store_fact(initial, name)
+    stored = spark.table(f"{DEFAULT_DATABASE}.{name}")
     changes = fct_orders(staging.stage_order(increment(s.feeds.orders, stored)), trips, customers).checkpoint()
-    merged, months = merge_partitions(
-        stored, changes, "order_id", FACT_PARTITION, F.trunc("order_date", "month"), FCT_ORDERS_COLUMNS
-    )
-    (
-        merged.repartitionByRange(FACT_PARTITION, *FACT_CLUSTER)
-        .sortWithinPartitions(FACT_PARTITION, *FACT_CLUSTER)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(FACT_PARTITION)
-        .parquet(path)
+    merge_into_partitioned_table(
+        f"{DEFAULT_DATABASE}.{name}",
+        changes,
+        "order_id",
+        FACT_PARTITION,
+        F.trunc("order_date", "month"),
+        cluster_by=FACT_CLUSTER,
     )
-    emptied = _emptied_months(months, merged.select(FACT_PARTITION).distinct())
-    _drop_own_partitions(spark, path, emptied)
-    point_table(spark, "fct_orders_incremental", path)
-    return spark.read.parquet(path).select(*FCT_ORDERS_COLUMNS)
-
-
-def _drop_own_partitions(spark: SparkSession, path: str, months: list) -> None:
-    """Remove month folders of a table this run created, which a merge left without rows."""
-    if not months:
-        return
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for m in months:
-        value = "__HIVE_DEFAULT_PARTITION__" if m is None else m.isoformat()
-        fs.delete(jvm.org.apache.hadoop.fs.Path(path, f"{FACT_PARTITION}={value}"), True)
+    return spark.table(f"{DEFAULT_DATABASE}.{name}").select(*FCT_ORDERS_COLUMNS)

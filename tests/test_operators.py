@@ -189,3 +189,36 @@ def test_missing_load_days_with_explicit_range(spark):
     assert default == ["2024-01-03"]
     wide = sorted(str(r.load_date) for r in quality.check_missing_load_days(df, start="2024-01-01", end="2024-01-05").collect())
     assert wide == ["2024-01-01", "2024-01-03", "2024-01-05"]
+
+
+def test_merge_rewrites_month_an_order_moved_out_of(spark, scratch):
+    """An update that moves a month's only order leaves that month empty; NULL months too."""
+    import os
+    from datetime import date
+
+    from contrail.sources.catalog import point_table
+
+    path = os.path.join(scratch, "merge-target")
+    stored = spark.createDataFrame(
+        [(1, date(2024, 1, 5), "a"), (2, date(2024, 2, 5), "b"), (3, None, "c"), (4, date(2024, 2, 9), "d")],
+        "order_id long, order_date date, v string",
+    ).withColumn("order_month", F.trunc("order_date", "month"))
+    stored.write.partitionBy("order_month").parquet(path)
+    table = point_table(spark, "merge_target", path, database="test_merge")
+    changes = spark.createDataFrame(
+        [(1, date(2024, 3, 1), "a2"), (3, date(2024, 2, 1), "c2"), (5, None, "e")],
+        "order_id long, order_date date, v string",
+    )
+    incremental.merge_into_partitioned_table(table, changes, "order_id", "order_month", F.trunc("order_date", "month"))
+    got = sorted((r.order_id, str(r.order_date), r.v, str(r.order_month)) for r in spark.table(table).collect())
+    assert got == [
+        (1, "2024-03-01", "a2", "2024-03-01"),
+        (2, "2024-02-05", "b", "2024-02-01"),
+        (3, "2024-02-01", "c2", "2024-02-01"),
+        (4, "2024-02-09", "d", "2024-02-01"),
+        (5, "None", "e", "None"),
+    ]
+    # replaying the same changes changes nothing
+    incremental.merge_into_partitioned_table(table, changes, "order_id", "order_month", F.trunc("order_date", "month"))
+    again = sorted((r.order_id, str(r.order_date), r.v, str(r.order_month)) for r in spark.table(table).collect())
+    assert again == got
