@@ -114,3 +114,19 @@ def test_hourly_loads_with_lenient_watermark_is_exact(spark, scratch, landing):
         watermark="3650 days",
     )
     assert_same_rows(rows_of_spark(got), want, "hourly with watermark")
+
+
+def test_dedupe_with_lenient_watermark_is_exact(spark, scratch, landing):
+    files = land(landing)
+    write(files, slice(0, None), landing)
+    want = rows_of_duck(duck(scale_dir(SCALE)), SQL["stream_order_dedupe"])
+    got = streams.stream_order_dedupe(
+        spark,
+        scale_dir(SCALE),
+        target=os.path.join(scratch, "target-dedupe-wm"),
+        checkpoint=os.path.join(scratch, "cp-dedupe-wm"),
+        source=landing,
+        max_files_per_trigger=1,
+        watermark="3650 days",
+    )
+    assert_same_rows(rows_of_spark(got), want, "dedupe with watermark")
