@@ -124,14 +124,16 @@ def publish_table(
 
 
 def cluster_rows(df: DataFrame, partition_col: str, partition_value: Column, by: Sequence[str]) -> DataFrame:
-    """Range-partition and sort rows so that each output file holds one slice of ``by``.
+    """Group rows by partition value and sort them by ``by`` within each output file.
 
-    Range partitioning on the partition column and the clustering keys keeps
-    every task to a narrow slice of months, so a month is written as a few
-    large sorted files rather than one file per task.
+    The rebalance hint shuffles rows by the partition column once, and
+    adaptive execution splits a large partition value into tasks of the
+    advisory size and merges small ones.  Each output file holds a sorted
+    slice of one partition: a month is a few large files, never one per task,
+    and no sampling pass is needed.
     """
     keyed = df.withColumn(partition_col, partition_value)
-    return keyed.repartitionByRange(partition_col, *by).sortWithinPartitions(partition_col, *by)
+    return keyed.hint("rebalance", partition_col).sortWithinPartitions(partition_col, *by)
 
 
 def write_clustered(
