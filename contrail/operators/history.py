@@ -237,3 +237,38 @@ def net_revenue_by_month(latest: DataFrame, stage_trip: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("orders"),
         F.sum("price_eur").cast("decimal(28,2)").alias("revenue"),
     )
+
+
+def stale_fact_orders(orders: DataFrame, trips: DataFrame, customers: DataFrame) -> DataFrame:
+    """Current orders whose trip or customer record landed a newer version after the order itself.
+
+    An incremental refresh only reacts to an order's own load time, so such
+    orders keep the trip or customer details they were built with until the
+    fact is rebuilt in full.  One row per order and relation (``trip`` or
+    ``customer``): the order's newest load time and the parent's newest load
+    time.  Parents are reduced to their newest load time first, one row per
+    id, before meeting the orders.
+    """
+    newest = (
+        orders.where(F.col("order_id").isNotNull() & F.col("_loaded_at").isNotNull())
+        .groupBy("order_id")
+        .agg(F.max("_loaded_at").alias("order_loaded_at"))
+    )
+    current = orders.join(newest, (orders["order_id"] == newest["order_id"]) & (orders["_loaded_at"] == newest["order_loaded_at"]), "left_semi")
+    parts = []
+    for relation, col, parent in (("trip", "trip_id", trips), ("customer", "customer_id", customers)):
+        parent_newest = (
+            parent.where(F.col(col).isNotNull() & F.col("_loaded_at").isNotNull())
+            .groupBy(F.col(col).alias("_parent_id"))
+            .agg(F.max("_loaded_at").alias("parent_loaded_at"))
+        )
+        keyed = current.select("order_id", F.col(col).alias("_id"), F.col("_loaded_at").alias("order_loaded_at")).distinct()
+        stale = keyed.join(parent_newest, keyed["_id"] == parent_newest["_parent_id"], "inner").where(
+            F.col("parent_loaded_at") > F.col("order_loaded_at")
+        )
+        parts.append(
+            stale.select(
+                F.lit(relation).alias("relation"), "order_id", F.col("_id").alias("parent_id"), "order_loaded_at", "parent_loaded_at"
+            )
+        )
+    return parts[0].unionByName(parts[1])

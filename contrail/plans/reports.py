@@ -224,3 +224,9 @@ def net_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Revenue of live current orders (newest version, Booked or Finished) per departure month."""
     s = _star(spark, root)
     return history.net_revenue_by_month(history.latest_order_status(s.feeds.orders), s.stage_trip)
+
+
+def stale_fact_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Current orders whose trip or customer changed after the order landed, so an incremental fact row is stale."""
+    f = _star(spark, root).feeds
+    return history.stale_fact_orders(f.orders, f.trips, f.customers)
