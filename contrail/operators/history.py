@@ -190,12 +190,14 @@ def route_prices(stage_order: DataFrame, stage_trip: DataFrame) -> DataFrame:
     )
 
 
-def approx_route_price_quantiles(stage_order: DataFrame, stage_trip: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_route_price_quantiles(stage_order: DataFrame, stage_trip: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate median and 90th percentile price per route.
 
     ``percentile_approx`` keeps a mergeable quantile summary per group, so a
     hub route with a third of all prices is summarised map-side and never
-    gathered in one task.  The rank error is at most 1/accuracy.
+    gathered in one task.  The rank error is at most 1/accuracy (0.001 by
+    default, ten times inside the 0.01 a dashboard needs), and each summary
+    stays small however many prices a route has.
     """
     priced = route_prices(stage_order, stage_trip)
     p = F.col("price_eur").cast("double")
