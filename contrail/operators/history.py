@@ -164,7 +164,7 @@ def late_order_loads(orders: DataFrame, stage_trip: DataFrame) -> DataFrame:
     )
 
 
-def gazetteer_coverage(trips: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def gazetteer_coverage(trips: DataFrame, gazetteer: DataFrame, gazetteer_checked: bool = False) -> DataFrame:
     """Trip cities the gazetteer cannot place, with the trip rows naming them.
 
     Rows are counted per city before the anti join, so only one row per city
@@ -174,7 +174,8 @@ def gazetteer_coverage(trips: DataFrame, gazetteer: DataFrame) -> DataFrame:
     from contrail.operators.star import bounded_broadcast
 
     counted = cities.where(F.col("city").isNotNull()).groupBy("city").agg(F.count(F.lit(1)).alias("trip_rows"))
-    return counted.join(bounded_broadcast(gazetteer.select("city")), "city", "left_anti")
+    geo = gazetteer if gazetteer_checked else bounded_broadcast(gazetteer)
+    return counted.join(geo.select("city"), "city", "left_anti")
 
 
 def route_prices(stage_order: DataFrame, stage_trip: DataFrame) -> DataFrame:

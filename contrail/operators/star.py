@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,9 +119,13 @@ def dim_customer(customers: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def dim_aeroplane(planes: DataFrame, specs: DataFrame) -> DataFrame:
-    """Staged planes with model specs matched on maker and model, keyed and banded."""
-    s = bounded_broadcast(specs).select(
+def dim_aeroplane(planes: DataFrame, specs: DataFrame, specs_checked: bool = False) -> DataFrame:
+    """Staged planes with model specs matched on maker and model, keyed and banded.
+
+    ``specs_checked`` says the caller has already decided how to join the
+    lookup (see ``bounded_broadcast``); otherwise it is decided here.
+    """
+    s = (specs if specs_checked else bounded_broadcast(specs)).select(
         F.col("manufacturer").alias("_spec_maker"),
         F.col("airplane_model").alias("_spec_model"),
         "max_seats",
@@ -152,7 +157,7 @@ def trip_cities(trips: DataFrame) -> DataFrame:
     return cities.distinct()
 
 
-def dim_location(trips: DataFrame, gazetteer: DataFrame | None = None) -> DataFrame:
+def dim_location(trips: DataFrame, gazetteer: DataFrame | None = None, gazetteer_checked: bool = False) -> DataFrame:
     """Every city that trips name, keyed by hash, with geography when known."""
     locations = trip_cities(trips).select(
         surrogate_key("city").alias("location_key"),
@@ -163,12 +168,12 @@ def dim_location(trips: DataFrame, gazetteer: DataFrame | None = None) -> DataFr
     )
     if gazetteer is None:
         return locations
-    return enrich_locations(locations, gazetteer)
+    return enrich_locations(locations, gazetteer, gazetteer_checked)
 
 
-def enrich_locations(locations: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def enrich_locations(locations: DataFrame, gazetteer: DataFrame, gazetteer_checked: bool = False) -> DataFrame:
     """Fill country, region and continent from a gazetteer unique by city."""
-    geo = bounded_broadcast(gazetteer).select(
+    geo = (gazetteer if gazetteer_checked else bounded_broadcast(gazetteer)).select(
         F.col("city").alias("_geo_city"),
         F.col("country").alias("_country"),
         F.col("region").alias("_region"),
@@ -279,24 +284,30 @@ class Star:
     def stage_order(self) -> DataFrame:
         return staging.stage_order(self.feeds.orders)
 
-    @property
+    @cached_property
     def model_lookup(self) -> DataFrame:
-        return flatten_model_specs(self.feeds.model_specs)
+        """The flattened model lookup, marked for broadcast once its size is proven small."""
+        return bounded_broadcast(flatten_model_specs(self.feeds.model_specs))
+
+    @cached_property
+    def gazetteer(self) -> DataFrame:
+        """The gazetteer, marked for broadcast once its size is proven small."""
+        return bounded_broadcast(self.feeds.gazetteer)
 
     # dimensions and fact
-    @property
+    @cached_property
     def dim_customer(self) -> DataFrame:
         return dim_customer(self.stage_customer, self.stage_customer_group)
 
-    @property
+    @cached_property
     def dim_aeroplane(self) -> DataFrame:
-        return dim_aeroplane(self.stage_aeroplane, self.model_lookup)
+        return dim_aeroplane(self.stage_aeroplane, self.model_lookup, specs_checked=True)
 
-    @property
+    @cached_property
     def dim_location(self) -> DataFrame:
-        return dim_location(self.feeds.trips, self.feeds.gazetteer)
+        return dim_location(self.feeds.trips, self.gazetteer, gazetteer_checked=True)
 
-    @property
+    @cached_property
     def dim_trip(self) -> DataFrame:
         return dim_trip(self.stage_trip, self.dim_aeroplane)
 
@@ -304,6 +315,6 @@ class Star:
     def dim_date(self) -> DataFrame:
         return dim_date(self.spark)
 
-    @property
+    @cached_property
     def fct_orders(self) -> DataFrame:
         return fct_orders(self.stage_order, self.dim_trip, self.dim_customer)

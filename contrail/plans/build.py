@@ -18,9 +18,7 @@ from contrail.operators.star import (
     DIM_TRIP_COLUMNS,
     FCT_ORDERS_COLUMNS,
     Star,
-    dim_aeroplane,
     dim_date,
-    dim_location,
     dim_trip,
     fct_orders,
 )
@@ -167,8 +165,8 @@ def full_star_build(spark: SparkSession, root: str, database: str = DEFAULT_DATA
     use_utc(spark)
     s = Star.load(spark, root)
     customers = publish_table(s.dim_customer, "dim_customer", database=database)
-    planes = publish_table(dim_aeroplane(s.stage_aeroplane, s.model_lookup), "dim_aeroplane", database=database)
-    locations = publish_table(dim_location(s.feeds.trips, s.feeds.gazetteer), "dim_location", database=database)
+    planes = publish_table(s.dim_aeroplane, "dim_aeroplane", database=database)
+    locations = publish_table(s.dim_location, "dim_location", database=database)
     trips = publish_table(dim_trip(s.stage_trip, planes), "dim_trip", database=database)
     dates = publish_table(dim_date(spark), "dim_date", database=database)
     fact = store_fact(fct_orders(s.stage_order, trips, customers), database=database)
