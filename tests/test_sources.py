@@ -72,3 +72,28 @@ def test_fact_is_stored_by_month(spark):
 
     built = Star.load(spark, scale_dir("sf0.001")).fct_orders.count()
     assert built > 0 and fact.count() == built and stored.count() == built
+
+
+def test_register_csv_source_with_declared_schema(spark, scratch):
+    from contrail.sources.catalog import register_source
+
+    customers = Feeds.load(spark, scale_dir("sf0.001")).customers
+    folder = os.path.join(scratch, "customers-csv")
+    customers.write.option("header", True).csv(folder)
+    name = register_source(spark, "customer_csv", folder, "csv", customers.schema, database="raw_csv")
+    again = register_source(spark, "customer_csv", folder, "csv", customers.schema, database="raw_csv")
+    assert name == again == "raw_csv.customer_csv"
+    table = spark.table(name)
+    assert table.schema == customers.schema
+    assert table.count() == customers.count()
+
+
+def test_command_line_runs_a_job(spark, scratch, capsys):
+    from contrail.__main__ import main
+
+    out = os.path.join(scratch, "cli-out")
+    assert main(["orders_by_price_category", scale_dir("sf0.001"), "--out", out]) == 0
+    written = spark.read.parquet(out)
+    assert written.columns == ["price_category", "seats", "revenue"] and written.count() >= 1
+    assert main(["customers_by_type", scale_dir("sf0.001"), "--show", "3"]) == 0
+    assert "customer_type" in capsys.readouterr().out
