@@ -50,3 +50,71 @@ def test_timestamp_shape_matches_whole_text(spark, values):
     got = [r[0] for r in df.select(has_timestamp_shape("v")).collect()]
     want = [SHAPE.fullmatch(v) is not None for v in values]
     assert got == want
+
+
+rows_strategy = st.lists(
+    st.tuples(
+        st.one_of(st.none(), st.integers(1, 5)),  # key
+        st.one_of(st.none(), st.integers(0, 3)),  # load time (hours)
+        st.sampled_from(["a", "b", "c"]),  # payload
+    ),
+    max_size=25,
+)
+
+
+def _table(spark, rows):
+    from datetime import datetime, timedelta
+
+    base = datetime(2024, 1, 1)
+    data = [(k, None if t is None else base + timedelta(hours=t), v) for k, t, v in rows]
+    return spark.createDataFrame(data, "order_id long, _loaded_at timestamp, v string")
+
+
+def _newest_model(rows):
+    """Distinct rows at each key's newest time (NULL time oldest); NULL-key rows distinct, all kept."""
+    distinct = set(rows)
+    out = {r for r in distinct if r[0] is None}
+    for key in {r[0] for r in distinct if r[0] is not None}:
+        mine = [r for r in distinct if r[0] == key]
+        times = [r[1] for r in mine if r[1] is not None]
+        newest = max(times) if times else None
+        out |= {r for r in mine if r[1] == newest}
+    return sorted(out, key=str)
+
+
+@FAST
+@given(rows=rows_strategy)
+def test_newest_per_key_matches_model(spark, rows):
+    from contrail.operators.incremental import newest_per_key
+
+    got = newest_per_key(_table(spark, rows), "order_id").collect()
+    got = sorted(((r.order_id, None if r._loaded_at is None else int((r._loaded_at.timestamp() - 1704067200) // 3600), r.v) for r in got), key=str)
+    assert got == _newest_model(rows)
+
+
+@FAST
+@given(target=rows_strategy, changes=rows_strategy)
+def test_upsert_matches_model_and_is_idempotent(spark, target, changes):
+    from collections import Counter
+
+    from contrail.operators.incremental import upsert
+
+    def as_rows(df):
+        return Counter((r.order_id, r._loaded_at, r.v) for r in df.collect())
+
+    t, c = _table(spark, target), _table(spark, changes)
+    once = upsert(t, c)
+    got = as_rows(once)
+    t_rows, c_rows = as_rows(t), as_rows(c)
+    changed = {k for (k, _, _) in c_rows if k is not None}
+    loose_changes = {r for r in c_rows if r[0] is None}
+    want = Counter()
+    for r, n in t_rows.items():
+        if r[0] is None:
+            if r not in loose_changes:
+                want[r] += n
+        elif r[0] not in changed:
+            want[r] += n
+    want.update(c_rows)
+    assert got == want
+    assert as_rows(upsert(once, c)) == got
