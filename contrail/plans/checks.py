@@ -12,7 +12,9 @@ from contrail.session import use_utc
 from contrail.sources.catalog import new_table_path, point_table
 from contrail.sources.feeds import LOADED_FEEDS, ORDER_FEED, Feeds
 
-# The nightly run checks the day ending at this instant; freshness is judged at noon.
+# Default check times of the nightly run over the landed feeds, which end on 2025-06-30: recent-window checks
+# look back from midnight after the last load day, freshness is judged at noon.  A scheduled run passes its own
+# run time as ``as_of``; a fixed default keeps a rerun over the same landing folder repeatable.
 NIGHTLY_AS_OF = "2025-07-01 00:00:00"
 FRESHNESS_AS_OF = "2025-07-01 12:00:00"
 
