@@ -130,3 +130,24 @@ def test_dedupe_with_lenient_watermark_is_exact(spark, scratch, landing):
         watermark="3650 days",
     )
     assert_same_rows(rows_of_spark(got), want, "dedupe with watermark")
+
+
+def test_running_fact_stream_picks_up_new_files(spark, scratch, landing):
+    """A stream started with a processing-time trigger folds in files as they land."""
+    from contrail.operators.star import FCT_ORDERS_COLUMNS, Star
+
+    files = land(landing)
+    target = os.path.join(scratch, "target-running")
+    checkpoint = os.path.join(scratch, "cp-running")
+    write(files, slice(0, 2), landing)
+    star = Star.load(spark, scale_dir(SCALE))
+    query = streams.start_fact_stream(spark, landing, star, target, checkpoint, buckets=4, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        write(files, slice(2, None), landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = rows_of_spark(spark.read.parquet(target).select(*FCT_ORDERS_COLUMNS))
+    want = rows_of_duck(duck(scale_dir(SCALE)), SQL["stream_fct_orders"])
+    assert_same_rows(got, want, "running stream")
