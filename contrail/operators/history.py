@@ -70,6 +70,12 @@ def order_status_transitions(orders: DataFrame) -> DataFrame:
     Exact repeats collapse first; an order with two different rows at one
     load time has no defined order of versions and is left out.  NULL is a
     status of its own and an unchanged status counts as a transition.
+
+    Versions are paired in two levels so that no order's history has to sit
+    in one task: consecutive versions within the same hour come from a
+    window over (order, hour); consecutive hours are joined through each
+    hour's first and last status, in a window that holds one row per order
+    and hour.
     """
     rows = orders.select(*ORDER_COLUMNS).where(
         F.col("order_id").isNotNull() & F.col("_loaded_at").isNotNull()
@@ -78,13 +84,25 @@ def order_status_transitions(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"), F.first("status").alias("status")
     )
     ambiguous = per_time.where(F.col("_n") > 1).select("order_id").distinct()
-    ordered = per_time.join(ambiguous, "order_id", "left_anti")
-    w = Window.partitionBy("order_id").orderBy("_loaded_at")
-    pairs = ordered.select(
-        F.lag("status").over(w).alias("from_status"),
+    ordered = per_time.join(ambiguous, "order_id", "left_anti").withColumn(
+        "_hour", F.date_trunc("hour", F.col("_loaded_at"))
+    )
+    within = Window.partitionBy("order_id", "_hour").orderBy("_loaded_at")
+    inner = ordered.select(
+        F.lag("status").over(within).alias("from_status"),
         F.col("status").alias("to_status"),
-        F.lag("_loaded_at").over(w).alias("_prev"),
+        F.lag("_loaded_at").over(within).alias("_prev"),
+    ).where(F.col("_prev").isNotNull())
+    ends = ordered.groupBy("order_id", "_hour").agg(
+        F.min_by("status", "_loaded_at").alias("_first"), F.max_by("status", "_loaded_at").alias("_last")
+    )
+    across = Window.partitionBy("order_id").orderBy("_hour")
+    cross = ends.select(
+        F.lag("_last").over(across).alias("from_status"),
+        F.col("_first").alias("to_status"),
+        F.lag("_hour").over(across).alias("_prev"),
     ).where(F.col("_prev").isNotNull())
+    pairs = inner.select("from_status", "to_status").unionByName(cross.select("from_status", "to_status"))
     return pairs.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
 
 

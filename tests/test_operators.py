@@ -222,3 +222,36 @@ def test_merge_rewrites_month_an_order_moved_out_of(spark, scratch):
     incremental.merge_into_partitioned_table(table, changes, "order_id", "order_month", F.trunc("order_date", "month"))
     again = sorted((r.order_id, str(r.order_date), r.v, str(r.order_month)) for r in spark.table(table).collect())
     assert again == got
+
+
+def test_status_transitions_across_and_within_hours(spark):
+    from contrail.operators.history import order_status_transitions
+
+    t = datetime(2024, 1, 1, 10, 0)
+    rows = [
+        # order 1: three versions in one hour, then one two days later, with a NULL status
+        (1, 5, 9, "1.00", "1A", "Booked", t),
+        (1, 5, 9, "1.00", "1A", "Booked", t),
+        (1, 5, 9, "1.00", "1A", None, t.replace(minute=20)),
+        (1, 5, 9, "1.00", "1A", "Booked", t.replace(minute=40)),
+        (1, 5, 9, "1.00", "1A", "Finished", datetime(2024, 1, 3, 8)),
+        # order 2: two different rows at one time: left out
+        (2, 5, 9, "1.00", "1B", "Booked", t),
+        (2, 5, 9, "1.00", "1B", "Cancelled", t),
+        (2, 5, 9, "1.00", "1B", "Finished", datetime(2024, 1, 2)),
+        # order 3: one version per hour
+        (3, 5, 9, "1.00", "1C", "Booked", t),
+        (3, 5, 9, "1.00", "1C", "Cancelled", datetime(2024, 1, 1, 11)),
+        (3, 5, 9, "1.00", "1C", "Cancelled", datetime(2024, 1, 1, 13)),
+    ]
+    df = spark.createDataFrame(
+        rows, "order_id long, customer_id long, trip_id long, price_eur string, seat_no string, status string, _loaded_at timestamp"
+    )
+    got = {(r.from_status, r.to_status): r.transitions for r in order_status_transitions(df).collect()}
+    assert got == {
+        ("Booked", None): 1,
+        (None, "Booked"): 1,
+        ("Booked", "Finished"): 1,
+        ("Booked", "Cancelled"): 1,
+        ("Cancelled", "Cancelled"): 1,
+    }
