@@ -1,10 +1,11 @@
 """The route network: cities linked by trips.
 
 Both algorithms iterate joins over DataFrames until nothing changes; each
-round is one distributed join and aggregate, and the state is checkpointed
-to the cluster's checkpoint folder so lineage stays one round deep.  Rounds
-are bounded by the network's diameter.  Only a one-number convergence count
-reaches the driver per round.
+round is a few distributed joins and aggregates, and the state is
+checkpointed to the cluster's checkpoint folder so lineage stays one round
+deep.  Components take a number of rounds logarithmic in the number of
+cities; breadth-first reachability takes one round per hop from its source.
+Only a one-number convergence count reaches the driver per round.
 """
 
 from __future__ import annotations
@@ -29,25 +30,72 @@ def route_edges(trips: DataFrame, directed: bool = True) -> DataFrame:
     return e.distinct()
 
 
+def _large_star(e: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a vertex to the smallest vertex of its neighbourhood.
+
+    ``e`` holds each undirected link once per direction.  The neighbourhood
+    minimum is an aggregate (combined map-side), so a vertex with a great
+    many neighbours never gathers them in one task.
+    """
+    low = e.groupBy(F.col("src").alias("_u")).agg(F.min("dst").alias("_m"))
+    return (
+        e.join(low, e["src"] == low["_u"])
+        .where(F.col("dst") > F.col("src"))
+        .select(F.col("dst").alias("src"), F.least(F.col("_m"), F.col("src")).alias("dst"))
+    )
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Link every vertex and its smaller neighbours to the smallest of those neighbours.
+
+    Each link is taken from its larger end; the output holds each link once
+    per direction again, ready for the next large star.
+    """
+    down = e.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("_u"), F.least("src", "dst").alias("_v")
+    )
+    low = down.groupBy("_u").agg(F.min("_v").alias("_m"))
+    joined = down.join(low, "_u")
+    links = joined.select(F.col("_v").alias("a"), F.col("_m").alias("b")).unionByName(
+        low.select(F.col("_u").alias("a"), F.col("_m").alias("b"))
+    ).where(F.col("a") != F.col("b"))
+    return links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).select(
+        F.col("a").alias("src"), F.col("b").alias("dst")
+    )
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``(vertex, component)`` for an undirected edge list; component is the smallest vertex.
 
-    Minimum-label propagation: each round every vertex takes the smallest
-    label among itself and its neighbours.
+    Alternating large-star and small-star rounds (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014): each round hangs vertices
+    closer to their component's smallest vertex, and the links converge to
+    one star per component in a number of rounds logarithmic in the number
+    of vertices, whatever the network's diameter.  Every step is an
+    aggregate and a join; the links are checkpointed each round.  The loop
+    stops when every vertex that has a parent has exactly one, and no parent
+    has a parent of its own; one count per round reaches the driver.
     """
     checkpoint_dir(edges.sparkSession)
-    e = edges.select("src", "dst").checkpoint()
-    labels = e.select(F.col("src").alias("vertex")).distinct().select("vertex", F.col("vertex").alias("label")).checkpoint()
+    base = edges.select("src", "dst")
+    vertices = (
+        base.select(F.col("src").alias("vertex")).unionByName(base.select(F.col("dst").alias("vertex"))).distinct()
+    ).checkpoint()
+    links = base.where(F.col("src") != F.col("dst"))
+    e = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
     for _ in range(max_rounds):
-        offered = e.join(labels, e["dst"] == labels["vertex"]).select(F.col("src").alias("vertex"), "label")
-        new = labels.unionByName(offered).groupBy("vertex").agg(F.min("label").alias("label")).checkpoint()
-        changed = (
-            new.join(labels.withColumnRenamed("label", "_old"), "vertex").where(F.col("label") != F.col("_old")).count()
+        e = _small_star(_large_star(e).distinct()).distinct().checkpoint()
+        up = e.where(F.col("src") > F.col("dst"))
+        parents = up.groupBy(F.col("src").alias("_child")).agg(F.count(F.lit(1)).alias("_n"))
+        unsettled = parents.where(F.col("_n") > 1).select("_child").unionByName(
+            up.join(parents, up["dst"] == parents["_child"], "left_semi").select(F.col("dst").alias("_child"))
         )
-        labels = new
-        if changed == 0:
+        if unsettled.limit(1).count() == 0:
             break
-    return labels.withColumnRenamed("label", "component")
+    roots = e.where(F.col("src") > F.col("dst")).select(F.col("src").alias("_v"), F.col("dst").alias("_root"))
+    return vertices.join(roots, vertices["vertex"] == roots["_v"], "left").select(
+        "vertex", F.coalesce(F.col("_root"), F.col("vertex")).alias("component")
+    )
 
 
 def city_network_components(trips: DataFrame) -> DataFrame:
