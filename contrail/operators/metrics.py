@@ -91,6 +91,7 @@ def reduced_fact(
     keep_order_id: bool,
     keep_trip_key: bool,
     keep_order_date: bool,
+    trip_attrs: Sequence[str] = (),
 ) -> DataFrame:
     """The fact's sums per customer and the attributes a slice needs, built from staged orders.
 
@@ -101,8 +102,17 @@ def reduced_fact(
     row per task instead of one row per seat.  The customer dimension's
     multiplicity is applied last.  Every sum over the result equals the same
     sum over the row-level fact.  Columns: ``customer_key``, the kept trip
-    columns (``trip_key``, ``order_date``), the order attributes, optionally
-    ``order_id``, and the partial sums ``_revenue`` and ``_seats``.
+    columns (``trip_key``, ``order_date``, ``trip_attrs``), the order
+    attributes, optionally ``order_id``, and the partial sums ``_revenue`` and
+    ``_seats``.
+
+    ``trip_attrs`` (trip dimension columns, for undated slices) are attached
+    here instead of by a later join on the trip key.  The trip key is a hash
+    of the trip id, so the row-level fact pairs each of an order's fact rows
+    (one per trip row of its id) with every trip row of that id; a group of
+    attributes therefore weighs (trip rows of the id) x (trip rows with those
+    attributes).  The sums are then grouped by the attributes, which are few,
+    rather than by trip, and no fact-sized join on the trip key follows.
     """
     from contrail.functions import order_date, price_category
 
@@ -111,14 +121,25 @@ def reduced_fact(
         trip_cols.append(F.col("trip_key"))
     if keep_order_date:
         trip_cols.append(order_date("start_timestamp").alias("order_date"))
-    trips = star.dim_trip.groupBy(F.col("trip_id").alias("_trip_id"), *trip_cols).agg(
-        F.count(F.lit(1)).alias("_n_trip")
-    )
+    if trip_attrs:
+        if keep_order_date:
+            raise ValueError("trip attributes are attached only to undated slices")
+        grouped = star.dim_trip.groupBy(F.col("trip_id").alias("_trip_id"), *trip_cols, *trip_attrs).agg(
+            F.count(F.lit(1)).alias("_c")
+        )
+        totals = star.dim_trip.groupBy(F.col("trip_id").alias("_tid")).agg(F.count(F.lit(1)).alias("_k"))
+        trips = grouped.join(totals, grouped["_trip_id"] == totals["_tid"]).select(
+            "_trip_id", *(["trip_key"] if keep_trip_key else []), *trip_attrs, (F.col("_c") * F.col("_k")).alias("_n_trip")
+        )
+    else:
+        trips = star.dim_trip.groupBy(F.col("trip_id").alias("_trip_id"), *trip_cols).agg(
+            F.count(F.lit(1)).alias("_n_trip")
+        )
     orders = star.stage_order
     with_trip = orders.join(trips, orders["trip_id"] == trips["_trip_id"], "left")
     n_trip = F.coalesce(F.col("_n_trip"), F.lit(1))
     attrs = {a: (price_category("price_eur") if a == "price_category" else F.col(a)) for a in order_attrs}
-    trip_names = (["trip_key"] if keep_trip_key else []) + (["order_date"] if keep_order_date else [])
+    trip_names = (["trip_key"] if keep_trip_key else []) + (["order_date"] if keep_order_date else []) + list(trip_attrs)
     keys = [F.col("customer_id"), *[F.col(t) for t in trip_names], *[c.alias(a) for a, c in attrs.items()]]
     if keep_order_id:
         keys.append(F.col("order_id"))
@@ -171,18 +192,30 @@ def slice_orders(
         roles.add("trip")
 
     fact_attrs = [b for b in by if ATTRIBUTES[b][0] == "fact"]
+    trip_cols = sorted({ATTRIBUTES[b][1] for b in by if ATTRIBUTES[b][0] == "trip"})
+    link = []
+    if "plane" in roles:
+        link.append("aeroplane_key")
+    if "origin" in roles:
+        link.append("origin_location_key")
+    if "destination" in roles:
+        link.append("destination_location_key")
     factorized = (
         where is None and star.stage_order is not None and star.dim_trip is not None and star.dim_customer is not None
     )
+    # trip columns ride on the pre-join sums (undated slices), so no join on the trip key is needed
+    trip_in_fact = False
     if factorized:
         order_attrs = [b for b in fact_attrs if b in ORDER_LEVEL]
         dated = any(b in ("order_date", "month", "week_start") for b in fact_attrs)
+        trip_in_fact = "trip" in roles and not dated
         fact = reduced_fact(
             star,
             order_attrs,
             keep_order_id="orders" in measures,
-            keep_trip_key="trip" in roles or "trip_key" in fact_attrs,
+            keep_trip_key="trip_key" in fact_attrs or ("trip" in roles and not trip_in_fact),
             keep_order_date=dated,
+            trip_attrs=[*trip_cols, *link] if trip_in_fact else (),
         )
         revenue_part, seats_part = F.sum("_revenue"), F.sum("_seats")
     else:
@@ -193,7 +226,9 @@ def slice_orders(
 
     # 1. reduce the fact to one row per join key and fact-level attribute
     keys: list[Column] = [_fact_attribute(fact, b).alias(b) for b in fact_attrs]
-    if "trip" in roles and "trip_key" not in fact_attrs:
+    if trip_in_fact:
+        keys.extend(F.col(c) for c in [*trip_cols, *link])
+    elif "trip" in roles and "trip_key" not in fact_attrs:
         keys.append(F.col("trip_key"))
     needs_customer_key = "customer" in roles or "customers" in measures
     if needs_customer_key and "customer_key" not in fact_attrs:
@@ -208,15 +243,7 @@ def slice_orders(
         cust_cols = sorted({ATTRIBUTES[b][1] for b in by if ATTRIBUTES[b][0] == "customer"})
         c = star.dim_customer.select(F.col("customer_key").alias("_ck"), *cust_cols)
         reduced = reduced.join(c, reduced["customer_key"] == c["_ck"], "left").drop("_ck")
-    if "trip" in roles:
-        trip_cols = sorted({ATTRIBUTES[b][1] for b in by if ATTRIBUTES[b][0] == "trip"})
-        link = []
-        if "plane" in roles:
-            link.append("aeroplane_key")
-        if "origin" in roles:
-            link.append("origin_location_key")
-        if "destination" in roles:
-            link.append("destination_location_key")
+    if "trip" in roles and not trip_in_fact:
         t = star.dim_trip.select(F.col("trip_key").alias("_tk"), *trip_cols, *link)
         reduced = reduced.join(t, reduced["trip_key"] == t["_tk"], "left").drop("_tk")
     if "plane" in roles:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from contrail.operators import incremental
@@ -92,13 +93,18 @@ def test_batches_add_up_to_full_build(spark):
     assert sorted(map(tuple, fact.collect()), key=key) == sorted(map(tuple, full.collect()), key=key)
 
 
-def test_factorized_slices_equal_row_level_slices(spark):
-    """Slices summed before the joins equal slices over the row-level fact."""
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_factorized_slices_equal_row_level_slices(spark, scale):
+    """Slices summed before the joins equal slices over the row-level fact.
+
+    The odd tables repeat trip ids with differing cities and planes, so a fact
+    row meets several trip rows.
+    """
     import dataclasses
 
     from tests.compare import assert_same_rows, rows_of_spark
 
-    s = Star.load(spark, scale_dir("sf0.001"))
+    s = Star.load(spark, scale_dir(scale))
     fast = reports.star_tables(s)
     slow = dataclasses.replace(fast, stage_order=None)
     cases = [
@@ -107,6 +113,8 @@ def test_factorized_slices_equal_row_level_slices(spark):
         (["seats", "customers"], ["week_start", "customer_group_type"]),
         (["revenue"], ["seat_no", "trip_distance_category", "origin_city"]),
         (["customers", "revenue"], ["order_date", "manufacturer", "customer_name"]),
+        (["revenue", "seats", "orders"], ["trip_key", "origin_country", "plane_size_category"]),
+        (["revenue", "customers"], ["duration_hours", "destination_city", "customer_type"]),
     ]
     for measures, by in cases:
         got = rows_of_spark(M.slice_orders(fast, measures, by))
