@@ -227,23 +227,6 @@ def approx_route_price_quantiles(stage_order: DataFrame, stage_trip: DataFrame,
     )
 
 
-__all__ = [
-    "approx_route_price_quantiles",
-    "cancellation_rate_by_month",
-    "current_customers",
-    "double_booked_seats",
-    "gazetteer_coverage",
-    "late_order_loads",
-    "latest_order_status",
-    "net_revenue_by_month",
-    "newest_versions",
-    "order_status_transitions",
-    "route_prices",
-    "seat_load_factor",
-    "trip_departures",
-]
-
-
 def net_revenue_by_month(latest: DataFrame, stage_trip: DataFrame) -> DataFrame:
     """Revenue of live current orders per departure month.
 
@@ -293,3 +276,21 @@ def stale_fact_orders(orders: DataFrame, trips: DataFrame, customers: DataFrame)
             )
         )
     return parts[0].unionByName(parts[1])
+
+
+__all__ = [
+    "approx_route_price_quantiles",
+    "cancellation_rate_by_month",
+    "current_customers",
+    "double_booked_seats",
+    "gazetteer_coverage",
+    "late_order_loads",
+    "latest_order_status",
+    "net_revenue_by_month",
+    "newest_versions",
+    "order_status_transitions",
+    "route_prices",
+    "seat_load_factor",
+    "stale_fact_orders",
+    "trip_departures",
+]
