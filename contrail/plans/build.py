@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,9 +33,6 @@ from contrail.sources.feeds import SCHEMAS, Feeds, feed_path
 FACT_PARTITION = "order_month"
 FACT_CLUSTER = ("order_date", "customer_key")
 
-# Orders loaded before this instant form the stored fact that the refresh job updates.
-REFRESH_SPLIT = datetime(2025, 1, 1, tzinfo=timezone.utc)
-
 
 def store_fact(fact: DataFrame, name: str = "fct_orders", database: str = DEFAULT_DATABASE) -> DataFrame:
     """Store the fact partitioned by month of order date, clustered by date and customer."""
@@ -207,29 +202,29 @@ def refresh_fact(
     return upsert(target.select(*FCT_ORDERS_COLUMNS), changes, "order_id")
 
 
-def incremental_fct_orders(spark: SparkSession, root: str, split: datetime = REFRESH_SPLIT) -> DataFrame:
-    """Refresh a stored fact with the orders landed after its high-water mark.
-
-    The stored fact is first built from orders loaded before ``split``; the
-    refresh then reads its mark, takes the newer orders and merges them on
-    ``order_id`` into the month partitions, rewriting every month an order
-    moved into or out of.  Returns the stored fact after the merge.
+def refresh_stored_fact(
+    spark: SparkSession, root: str, table: str = "fct_orders", database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Refresh a stored order fact with the orders landed after its high-water mark.
+
+    ``table`` is a fact stored by ``store_fact``.  The refresh reads its mark
+    (the newest ``_loaded_at``), takes the newer landed orders, keeps each
+    order's newest version, and merges them on ``order_id`` into the month
+    partitions, rewriting every month an order moved into or out of.  Other
+    months are not touched.  Running it again with nothing new landed
+    changes nothing.  Returns the stored fact after the merge.
     """
     use_utc(spark)
     s = Star.load(spark, root)
-    trips = s.dim_trip
-    customers = s.dim_customer
-    name = "fct_orders_incremental"
-    initial = fct_orders(staging.stage_order(s.feeds.orders.where(F.col("_loaded_at") < F.lit(split))), trips, customers)
-    store_fact(initial, name)
-    stored = spark.table(f"{DEFAULT_DATABASE}.{name}")
-    changes = fct_orders(staging.stage_order(increment(s.feeds.orders, stored)), trips, customers).checkpoint()
+    name = f"{database}.{table}"
+    stored = spark.table(name)
+    changes = fct_orders(staging.stage_order(increment(s.feeds.orders, stored)), s.dim_trip, s.dim_customer).checkpoint()
     merge_into_partitioned_table(
-        f"{DEFAULT_DATABASE}.{name}",
+        name,
         changes,
         "order_id",
         FACT_PARTITION,
         F.trunc("order_date", "month"),
         cluster_by=FACT_CLUSTER,
     )
-    return spark.table(f"{DEFAULT_DATABASE}.{name}").select(*FCT_ORDERS_COLUMNS)
+    return spark.table(name).select(*FCT_ORDERS_COLUMNS)

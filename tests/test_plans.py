@@ -41,3 +41,24 @@ def test_scans_read_only_needed_columns(spark):
     df = checks.check_accepted_order_status(spark, scale_dir("sf0.001"))
     text = plan_text(df)
     assert "ReadSchema: struct<status:string>" in text
+
+
+def test_refresh_stored_fact_merges_new_orders_and_repeats(spark):
+    """A fact stored from early orders, refreshed, equals the in-memory refresh; a second run changes nothing."""
+    from pyspark.sql import functions as F
+
+    from contrail.operators.staging import stage_order
+    from contrail.operators.star import Star, fct_orders
+    from contrail.plans.build import refresh_fact, refresh_stored_fact, store_fact
+    from tests.compare import assert_same_rows, rows_of_spark
+
+    root = scale_dir("odd")
+    s = Star.load(spark, root)
+    early = s.feeds.orders.where(F.col("_loaded_at") < F.lit("2024-09-01 00:00:00").cast("timestamp"))
+    seeded = fct_orders(stage_order(early), s.dim_trip, s.dim_customer)
+    store_fact(seeded, "fct_orders_refresh_test")
+    want = rows_of_spark(refresh_fact(s.feeds.orders, s.dim_trip, s.dim_customer, target=seeded))
+    got = refresh_stored_fact(spark, root, "fct_orders_refresh_test")
+    assert_same_rows(rows_of_spark(got), want, "first refresh")
+    again = refresh_stored_fact(spark, root, "fct_orders_refresh_test")
+    assert_same_rows(rows_of_spark(again), want, "second refresh")
