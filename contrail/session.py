@@ -39,6 +39,26 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# Spark's state store on local disk, with a bounded memory footprint.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> SparkSession:
+    """Keep streaming state in RocksDB unless the user has chosen a state store.
+
+    The default store holds every state row in executor memory; a stream
+    whose state grows with the feed (exact deduplication) needs it on disk.
+    A restarted query keeps the store recorded in its checkpoint, so this
+    only chooses the store of new queries.
+    """
+    if not spark.sparkContext.getConf().contains(STATE_STORE_PROVIDER) and spark.conf.get(
+        STATE_STORE_PROVIDER, None
+    ) in (None, "", "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_STATE_STORE)
+    return spark
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
