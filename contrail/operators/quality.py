@@ -248,7 +248,9 @@ class Check:
     failures are the rows of ``source`` meeting ``condition`` (or, with
     ``distinct_values``, the distinct non-NULL values of ``column`` among
     them).  A report counts all row-level checks of one table in a single
-    aggregate, so each table is scanned once for them.
+    aggregate, so each table is scanned once for them.  A uniqueness check
+    made by ``unique_check`` also names its ``source``; the report then
+    counts it in that same aggregate, grouped by the checked column.
     """
 
     table: str
@@ -259,6 +261,8 @@ class Check:
     condition: Column | None = None
     distinct_values: bool = False
     weight: str | None = None
+    unique: bool = False
+    include_null: bool = False
 
     def counted(self) -> DataFrame:
         """Failures as a count of offending rows, or the sum of ``weight`` when rows are pre-counted."""
@@ -280,10 +284,14 @@ def row_check(table: str, name: str, column: str, source: DataFrame, condition:
     return Check(table, name, column, source=source, condition=condition, distinct_values=distinct_values)
 
 
-def _row_checks_counted(checks: Sequence[Check]) -> DataFrame:
-    """All row-level checks of one source in one aggregate, stacked to one row per check."""
-    source = checks[0].source
-    measures = [c.measure().cast("bigint").alias(f"_m{i}") for i, c in enumerate(checks)]
+def unique_check(table: str, name: str, column: str, source: DataFrame, include_null: bool = False) -> Check:
+    """Values of ``column`` on more than one row of ``source``; NULL counts only with ``include_null``."""
+    failures = check_unique(source, column, include_null=include_null)
+    return Check(table, name, column, failures, source=source, unique=True, include_null=include_null)
+
+
+def _stacked(checks: Sequence[Check], counts: DataFrame) -> DataFrame:
+    """One row per check from a one-row frame of counts ``_m0``, ``_m1``, ..."""
     stacked = F.explode(
         F.array(
             *[
@@ -291,13 +299,43 @@ def _row_checks_counted(checks: Sequence[Check]) -> DataFrame:
                     F.lit(c.table).alias("table_name"),
                     F.lit(c.name).alias("check_name"),
                     F.lit(c.column).alias("column_name"),
-                    F.col(f"_m{i}").alias("failures"),
+                    F.col(f"_m{i}").cast("bigint").alias("failures"),
                 )
                 for i, c in enumerate(checks)
             ]
         )
     )
-    return source.agg(*measures).select(stacked.alias("c")).select("c.*")
+    return counts.select(stacked.alias("c")).select("c.*")
+
+
+def _row_and_unique_counted(rows: Sequence[Check], unique: Check) -> DataFrame:
+    """Row-level checks and one uniqueness check of the same table in one grouped aggregate.
+
+    Rows are grouped by the checked column, carrying each row check's count
+    per group; a second, global aggregate sums those counts and counts the
+    repeated values.  The table is read or derived once, and the only shuffle
+    is the one the uniqueness check needs anyway, with partial counts
+    combined map-side.
+    """
+    key = F.col(unique.column)
+    per_value = unique.source.groupBy(key.alias("_key")).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(c.condition).alias(f"_r{i}") for i, c in enumerate(rows)]
+    )
+    repeated = F.col("_n") > 1
+    if not unique.include_null:
+        repeated = repeated & F.col("_key").isNotNull()
+    counts = per_value.agg(
+        *[F.coalesce(F.sum(f"_r{i}"), F.lit(0)).alias(f"_m{i}") for i in range(len(rows))],
+        F.count_if(repeated).alias(f"_m{len(rows)}"),
+    )
+    return _stacked([*rows, unique], counts)
+
+
+def _row_checks_counted(checks: Sequence[Check]) -> DataFrame:
+    """All row-level checks of one source in one aggregate, stacked to one row per check."""
+    source = checks[0].source
+    measures = [c.measure().cast("bigint").alias(f"_m{i}") for i, c in enumerate(checks)]
+    return _stacked(checks, source.agg(*measures))
 
 
 def quality_report(checks: Sequence[Check]) -> DataFrame:
@@ -306,12 +344,21 @@ def quality_report(checks: Sequence[Check]) -> DataFrame:
         raise ValueError("no checks given")
     parts: list[DataFrame] = []
     by_source: dict[int, list[Check]] = {}
+    uniques: dict[int, list[Check]] = {}
     for c in checks:
-        if c.failures is not None:
+        if c.unique and c.source is not None:
+            uniques.setdefault(id(c.source), []).append(c)
+        elif c.failures is not None:
             parts.append(c.counted())
         else:
             by_source.setdefault(id(c.source), []).append(c)
-    parts.extend(_row_checks_counted(group) for group in by_source.values())
+    for key, group in by_source.items():
+        pending = uniques.get(key, [])
+        if pending and not any(c.distinct_values for c in group):
+            parts.append(_row_and_unique_counted(group, pending.pop(0)))
+        else:
+            parts.append(_row_checks_counted(group))
+    parts.extend(c.counted() for rest in uniques.values() for c in rest)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -333,7 +380,7 @@ def source_checks(feeds: Mapping[str, DataFrame], mode: str = "recent", as_of: A
     def unique(table: str, col: str) -> Check:
         df = feeds[table]
         if full:
-            return Check(table, "unique", col, check_unique(df, col))
+            return unique_check(table, "unique", col, df)
         return Check(table, "recent_unique", col, check_recent_unique(df, col, hours=hours, as_of=as_of))
 
     def relation(table: str, col: str, parent: str, field: str, child: DataFrame | None = None) -> Check:
@@ -394,15 +441,13 @@ def star_checks(tables: Mapping[str, DataFrame], mode: str = "recent", as_of: As
         df = tables[table]
         for c in cols:
             checks.append(row_check(table, "not_null", c, df, F.col(c).isNull()))
-            checks.append(Check(table, "unique", c, check_unique(df, c)))
+            checks.append(unique_check(table, "unique", c, df))
     fact = tables["fct_orders"]
     scoped = fact if full else recent(fact, hours=fact_hours, as_of=as_of)
     prefix = "" if full else "recent_"
     for c in ("order_id", "trip_key", "customer_key", "order_date"):
         checks.append(row_check("fct_orders", f"{prefix}not_null", c, scoped, F.col(c).isNull()))
-    checks.append(
-        Check("fct_orders", f"{prefix}unique", "order_id", check_unique(scoped, "order_id", include_null=not full))
-    )
+    checks.append(unique_check("fct_orders", f"{prefix}unique", "order_id", scoped, include_null=not full))
     checks.append(row_check("fct_orders", "positive", "price_eur", scoped, F.col("price_eur") <= 0))
     return checks
 
