@@ -255,3 +255,21 @@ def test_status_transitions_across_and_within_hours(spark):
         ("Booked", "Cancelled"): 1,
         ("Cancelled", "Cancelled"): 1,
     }
+
+
+@pytest.mark.parametrize("include_null", [False, True])
+def test_fused_row_and_unique_checks_equal_separate_counts(spark, include_null):
+    rows = [(1, "a", 5), (1, None, -1), (2, "b", 0), (None, "c", 3), (None, None, 4), (3, "d", 7), (3, "d", 7)]
+    df = spark.createDataFrame(rows, "k bigint, v string, p int")
+    fused = quality.quality_report(
+        [
+            quality.row_check("t", "not_null", "v", df, F.col("v").isNull()),
+            quality.row_check("t", "positive", "p", df, F.col("p") <= 0),
+            quality.unique_check("t", "unique", "k", df, include_null=include_null),
+        ]
+    )
+    got = {r.check_name: r.failures for r in fused.collect()}
+    # repeated non-NULL keys are 1 and 3; the NULL key repeats too
+    assert got == {"not_null": 2, "positive": 2, "unique": 3 if include_null else 2}
+    separate = quality.Check("t", "unique", "k", quality.check_unique(df, "k", include_null=include_null))
+    assert got["unique"] == separate.counted().collect()[0].failures
