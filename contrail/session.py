@@ -54,7 +54,7 @@ def use_disk_state(spark: SparkSession) -> SparkSession:
     """
     if not spark.sparkContext.getConf().contains(STATE_STORE_PROVIDER) and spark.conf.get(
         STATE_STORE_PROVIDER, None
-    ) in (None, "", "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"):
+    ) in (None, ""):
         spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_STATE_STORE)
     return spark
 

@@ -151,3 +151,22 @@ def test_running_fact_stream_picks_up_new_files(spark, scratch, landing):
     got = rows_of_spark(spark.read.parquet(target).select(*FCT_ORDERS_COLUMNS))
     want = rows_of_duck(duck(scale_dir(SCALE)), SQL["stream_fct_orders"])
     assert_same_rows(got, want, "running stream")
+
+
+def test_disk_state_store_only_when_none_is_named(spark):
+    from contrail.session import ROCKSDB_STATE_STORE, STATE_STORE_PROVIDER, use_disk_state
+
+    hdfs = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    before = spark.conf.get(STATE_STORE_PROVIDER, None)
+    try:
+        spark.conf.set(STATE_STORE_PROVIDER, hdfs)
+        use_disk_state(spark)
+        assert spark.conf.get(STATE_STORE_PROVIDER) == hdfs
+        spark.conf.unset(STATE_STORE_PROVIDER)
+        use_disk_state(spark)
+        assert spark.conf.get(STATE_STORE_PROVIDER) == ROCKSDB_STATE_STORE
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE_PROVIDER)
+        else:
+            spark.conf.set(STATE_STORE_PROVIDER, before)
