@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.operators import quality as Q
-from contrail.operators.star import Star
-from contrail.session import use_utc
+from contrail.operators.star import Star, bounded_broadcast
+from contrail.session import checkpoint_dir, use_utc
 from contrail.sources.catalog import new_table_path, point_table
 from contrail.sources.feeds import LOADED_FEEDS, ORDER_FEED, Feeds
 
@@ -178,13 +178,33 @@ ORDER_REASONS = (
 def order_reasons(orders: DataFrame, customers: DataFrame, trips: DataFrame) -> DataFrame:
     """Every landed order row with the sorted list of checks it fails.
 
-    Parent ids are reduced to distinct keys before the lookup joins, so each
-    order row meets at most one parent row.
+    Only the unknown parent ids matter: the distinct ids the orders name are
+    matched against the parents first (both sides reduced to distinct ids,
+    combined map-side), and the ids no parent carries are checkpointed.  That
+    set is normally small; after a bounded count it is broadcast, so order
+    rows are flagged without being shuffled.  Past the bound the join is a
+    shuffle on the id.  Each order row meets at most one unknown-id row.
     """
     from contrail.functions import parse_price
 
-    cust = customers.select(F.col("customer_id").alias("_cid")).where(F.col("_cid").isNotNull()).distinct()
-    trip = trips.select(F.col("trip_id").alias("_tid")).where(F.col("_tid").isNotNull()).distinct()
+    # both id kinds in one pass: (kind, id) pairs the orders name, minus those a parent carries
+    pair = F.explode(
+        F.array(
+            F.struct(F.lit("customer").alias("kind"), F.col("customer_id").alias("id")),
+            F.struct(F.lit("trip").alias("kind"), F.col("trip_id").alias("id")),
+        )
+    )
+    named = orders.select(pair.alias("p")).select("p.*").where(F.col("id").isNotNull()).distinct()
+    known = (
+        customers.select(F.lit("customer").alias("kind"), F.col("customer_id").alias("id"))
+        .unionByName(trips.select(F.lit("trip").alias("kind"), F.col("trip_id").alias("id")))
+        .where(F.col("id").isNotNull())
+        .distinct()
+    )
+    checkpoint_dir(orders.sparkSession)
+    unknown = bounded_broadcast(named.join(known, ["kind", "id"], "left_anti").checkpoint())
+    cust = unknown.where(F.col("kind") == "customer").select(F.col("id").alias("_cid"))
+    trip = unknown.where(F.col("kind") == "trip").select(F.col("id").alias("_tid"))
     rows = orders.join(cust, orders["customer_id"] == cust["_cid"], "left")
     rows = rows.join(trip, rows["trip_id"] == trip["_tid"], "left")
     price = parse_price("price_eur")
@@ -194,8 +214,8 @@ def order_reasons(orders: DataFrame, customers: DataFrame, trips: DataFrame) ->
         F.when(F.col("customer_id").isNull(), F.lit("null_customer_id")),
         F.when(F.col("order_id").isNull(), F.lit("null_order_id")),
         F.when(F.col("trip_id").isNull(), F.lit("null_trip_id")),
-        F.when(F.col("customer_id").isNotNull() & F.col("_cid").isNull(), F.lit("unknown_customer")),
-        F.when(F.col("trip_id").isNotNull() & F.col("_tid").isNull(), F.lit("unknown_trip")),
+        F.when(F.col("_cid").isNotNull(), F.lit("unknown_customer")),
+        F.when(F.col("_tid").isNotNull(), F.lit("unknown_trip")),
     ]
     return rows.select(*orders.columns, F.array_compact(F.array(*flags)).alias("reasons"))
 
