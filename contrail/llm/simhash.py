@@ -84,7 +84,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", max_distance: int = 2)
     """
     docs = docs.drop("group_key", "component_id")
     distinct = stored(docs.groupBy("fingerprint").agg(F.min(id).alias("first_id")))
-    groups = connected_components(close_links(distinct, max_distance))
+    groups = connected_components(stored(close_links(distinct, max_distance)))
     rooted = distinct.join(groups, distinct["fingerprint"] == groups["vertex"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group_key")
     )
