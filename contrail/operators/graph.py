@@ -10,6 +10,8 @@ Only a one-number convergence count reaches the driver per round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +66,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(vertex, component)`` for an undirected edge list; component is the smallest vertex.
 
     Alternating large-star and small-star rounds (Kiveris et al., "Connected
@@ -83,7 +85,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     ).checkpoint()
     links = base.where(F.col("src") != F.col("dst"))
     e = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         e = _small_star(_large_star(e).distinct()).distinct().checkpoint()
         up = e.where(F.col("src") > F.col("dst"))
         parents = up.groupBy(F.col("src").alias("_child")).agg(F.count(F.lit(1)).alias("_n"))
@@ -118,14 +120,14 @@ def busiest_origin(trips: DataFrame) -> str | None:
     return top[0]["origin_city"] if top else None
 
 
-def reachability_hops(edges: DataFrame, source: str, max_rounds: int = 100000) -> DataFrame:
+def reachability_hops(edges: DataFrame, source: str) -> DataFrame:
     """Fewest directed edges from ``source`` to each reachable vertex (breadth-first)."""
     spark = edges.sparkSession
     checkpoint_dir(spark)
     e = edges.select("src", "dst").checkpoint()
     reached = spark.createDataFrame([(source, 0)], "city string, hops int")
     frontier = reached.select("city")
-    for hop in range(1, max_rounds + 1):
+    for hop in count(1):
         nxt = (
             frontier.join(e, frontier["city"] == e["src"])
             .select(F.col("dst").alias("city"))

@@ -182,17 +182,16 @@ def late_order_loads(orders: DataFrame, stage_trip: DataFrame) -> DataFrame:
     )
 
 
-def gazetteer_coverage(trips: DataFrame, gazetteer: DataFrame, gazetteer_checked: bool = False) -> DataFrame:
+def gazetteer_coverage(trips: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Trip cities the gazetteer cannot place, with the trip rows naming them.
 
     Rows are counted per city before the anti join, so only one row per city
     meets the gazetteer.
     """
     cities = trips.select(F.explode(F.array_distinct(F.array("origin_city", "destination_city"))).alias("city"))
-    from contrail.operators.star import bounded_broadcast
 
     counted = cities.where(F.col("city").isNotNull()).groupBy("city").agg(F.count(F.lit(1)).alias("trip_rows"))
-    geo = gazetteer if gazetteer_checked else bounded_broadcast(gazetteer)
+    geo = gazetteer
     return counted.join(geo.select("city"), "city", "left_anti")
 
 

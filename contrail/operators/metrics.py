@@ -127,16 +127,20 @@ def reduced_fact(
         grouped = star.dim_trip.groupBy(F.col("trip_id").alias("_trip_id"), *trip_cols, *trip_attrs).agg(
             F.count(F.lit(1)).alias("_c")
         )
-        totals = star.dim_trip.groupBy(F.col("trip_id").alias("_tid")).agg(F.count(F.lit(1)).alias("_k"))
-        trips = grouped.join(totals, grouped["_trip_id"] == totals["_tid"]).select(
-            "_trip_id", *(["trip_key"] if keep_trip_key else []), *trip_attrs, (F.col("_c") * F.col("_k")).alias("_n_trip")
+        total = F.sum("_c").over(Window.partitionBy("_trip_id"))
+        trips = grouped.select(
+            "_trip_id", *(["trip_key"] if keep_trip_key else []), *trip_attrs, (F.col("_c") * total).alias("_n_trip")
         )
     else:
         trips = star.dim_trip.groupBy(F.col("trip_id").alias("_trip_id"), *trip_cols).agg(
             F.count(F.lit(1)).alias("_n_trip")
         )
     orders = star.stage_order
-    with_trip = orders.join(trips, orders["trip_id"] == trips["_trip_id"], "left")
+    # Orders without a trip id match no trip; joined, they would all meet in one task.
+    booked = orders.where(F.col("trip_id").isNotNull())
+    with_trip = booked.join(trips, booked["trip_id"] == trips["_trip_id"], "left").unionByName(
+        orders.where(F.col("trip_id").isNull()), allowMissingColumns=True
+    )
     n_trip = F.coalesce(F.col("_n_trip"), F.lit(1))
     attrs = {a: (price_category("price_eur") if a == "price_category" else F.col(a)) for a in order_attrs}
     trip_names = (["trip_key"] if keep_trip_key else []) + (["order_date"] if keep_order_date else []) + list(trip_attrs)

@@ -2,34 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-SPEC = T.StructType(
-    [
-        T.StructField("max_seats", T.IntegerType()),
-        T.StructField("max_weight", T.IntegerType()),
-        T.StructField("max_distance", T.IntegerType()),
-        T.StructField("engine_type", T.StringType()),
-    ]
-)
-
-MAKER_MODELS = T.MapType(T.StringType(), T.MapType(T.StringType(), SPEC))
+SPEC_FIELDS = {"max_seats": "int", "max_weight": "int", "max_distance": "int", "engine_type": "string"}
+# Variant types that a field of a spec may have in JSON; null counts as missing.
+JSON_TYPES = {"int": ("BIGINT", "VOID"), "string": ("STRING", "VOID")}
+OBJECT = "map<string,variant>"
 
 LOOKUP_COLUMNS = ["manufacturer", "airplane_model", "max_seats", "max_weight", "max_distance", "engine_type"]
 
 
+def _is_spec(spec: Column) -> Column:
+    """Whether a JSON value is an object whose known fields have their types."""
+    fits = F.schema_of_variant(spec).startswith("OBJECT")
+    for name, kind in SPEC_FIELDS.items():
+        found = F.schema_of_variant(F.try_variant_get(spec, f"$.{name}", "variant"))
+        fits &= F.coalesce(found.isin(*JSON_TYPES[kind]), F.lit(True))
+    return fits
+
+
 def flatten_model_specs(df: DataFrame, json_col: str = "record") -> DataFrame:
     """One row per (line, maker, model) entry of the JSON spec lines.
 
-    Text that is not a JSON object of that shape parses to NULL and an empty
-    map explodes to nothing, so neither gives a row; a model mapped to ``{}``
-    gives one row of NULL specs.
+    A line counts only as a whole: text that is not one JSON object of that
+    shape, for its makers, models and spec fields alike, gives no row.  An
+    empty object gives none either; a model mapped to ``{}`` gives one row of
+    NULL specs.
     """
-    parsed = df.select(F.explode(F.from_json(F.col(json_col), MAKER_MODELS)).alias("manufacturer", "models"))
-    models = parsed.select("manufacturer", F.explode("models").alias("airplane_model", "spec"))
-    return models.select("manufacturer", "airplane_model", "spec.*").select(*LOOKUP_COLUMNS)
+    # Inside brackets, text after the object makes the whole line invalid.
+    line = F.try_parse_json(F.concat(F.lit("["), F.col(json_col), F.lit("]")))
+    objects = df.select(F.try_variant_get(line, "$", "array<variant>").alias("_objects")).where(F.size("_objects") == 1)
+    makers = objects.select(F.try_variant_get(F.col("_objects")[0], "$", OBJECT).alias("_makers"))
+    models = makers.select(
+        F.transform_values("_makers", lambda _, models: F.try_variant_get(models, "$", OBJECT)).alias("_makers")
+    ).where(
+        F.forall(
+            F.map_values("_makers"), lambda models: models.isNotNull() & F.forall(F.map_values(models), _is_spec)
+        )
+    )
+    each = models.select(F.explode("_makers").alias("manufacturer", "_models")).select(
+        "manufacturer", F.explode("_models").alias("airplane_model", "_spec")
+    )
+    fields = [F.try_variant_get("_spec", f"$.{name}", kind).alias(name) for name, kind in SPEC_FIELDS.items()]
+    return each.select("manufacturer", "airplane_model", *fields)
 
 
 def lookup_from_flat(df: DataFrame) -> DataFrame:

@@ -84,24 +84,10 @@ FCT_ORDERS_COLUMNS = [
     "_loaded_at",
 ]
 
-# Largest row count of a fixed lookup (model specs, gazetteer) that is broadcast to every task.
-LOOKUP_BROADCAST_MAX_ROWS = 200_000
-
 CALENDAR_START = date(2020, 1, 1)
 CALENDAR_END = date(2031, 1, 1)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The count reads at most ``max_rows + 1`` rows, so proving the bound is
-    cheap; a lookup that has grown past it is joined by a shuffle instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def dim_customer(customers: DataFrame, groups: DataFrame) -> DataFrame:
     """Staged customers with their group's details, a hashed key and a type."""
     g = groups.select("customer_group_id", "customer_group_type", "customer_group_name", "registry_number")
@@ -119,13 +105,13 @@ def dim_customer(customers: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def dim_aeroplane(planes: DataFrame, specs: DataFrame, specs_checked: bool = False) -> DataFrame:
+def dim_aeroplane(planes: DataFrame, specs: DataFrame) -> DataFrame:
     """Staged planes with model specs matched on maker and model, keyed and banded.
 
     ``specs_checked`` says the caller has already decided how to join the
     lookup (see ``bounded_broadcast``); otherwise it is decided here.
     """
-    s = (specs if specs_checked else bounded_broadcast(specs)).select(
+    s = specs.select(
         F.col("manufacturer").alias("_spec_maker"),
         F.col("airplane_model").alias("_spec_model"),
         "max_seats",
@@ -157,7 +143,7 @@ def trip_cities(trips: DataFrame) -> DataFrame:
     return cities.distinct()
 
 
-def dim_location(trips: DataFrame, gazetteer: DataFrame | None = None, gazetteer_checked: bool = False) -> DataFrame:
+def dim_location(trips: DataFrame, gazetteer: DataFrame | None = None) -> DataFrame:
     """Every city that trips name, keyed by hash, with geography when known."""
     locations = trip_cities(trips).select(
         surrogate_key("city").alias("location_key"),
@@ -168,12 +154,12 @@ def dim_location(trips: DataFrame, gazetteer: DataFrame | None = None, gazetteer
     )
     if gazetteer is None:
         return locations
-    return enrich_locations(locations, gazetteer, gazetteer_checked)
+    return enrich_locations(locations, gazetteer)
 
 
-def enrich_locations(locations: DataFrame, gazetteer: DataFrame, gazetteer_checked: bool = False) -> DataFrame:
+def enrich_locations(locations: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Fill country, region and continent from a gazetteer unique by city."""
-    geo = (gazetteer if gazetteer_checked else bounded_broadcast(gazetteer)).select(
+    geo = gazetteer.select(
         F.col("city").alias("_geo_city"),
         F.col("country").alias("_country"),
         F.col("region").alias("_region"),
@@ -286,13 +272,13 @@ class Star:
 
     @cached_property
     def model_lookup(self) -> DataFrame:
-        """The flattened model lookup, marked for broadcast once its size is proven small."""
-        return bounded_broadcast(flatten_model_specs(self.feeds.model_specs))
+        """The flattened model lookup."""
+        return flatten_model_specs(self.feeds.model_specs)
 
     @cached_property
     def gazetteer(self) -> DataFrame:
-        """The gazetteer, marked for broadcast once its size is proven small."""
-        return bounded_broadcast(self.feeds.gazetteer)
+        """The gazetteer."""
+        return self.feeds.gazetteer
 
     # dimensions and fact
     @cached_property
@@ -301,11 +287,11 @@ class Star:
 
     @cached_property
     def dim_aeroplane(self) -> DataFrame:
-        return dim_aeroplane(self.stage_aeroplane, self.model_lookup, specs_checked=True)
+        return dim_aeroplane(self.stage_aeroplane, self.model_lookup)
 
     @cached_property
     def dim_location(self) -> DataFrame:
-        return dim_location(self.feeds.trips, self.gazetteer, gazetteer_checked=True)
+        return dim_location(self.feeds.trips, self.gazetteer)
 
     @cached_property
     def dim_trip(self) -> DataFrame:

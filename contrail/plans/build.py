@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import staging
-from contrail.operators.incremental import increment, merge_into_partitioned_table
+from contrail.operators.incremental import finish_merge, increment, merge_into_partitioned_table
 from contrail.operators import specs as model_specs
 from contrail.operators.star import (
     DIM_AEROPLANE_COLUMNS,
@@ -20,7 +20,7 @@ from contrail.operators.star import (
     dim_trip,
     fct_orders,
 )
-from contrail.session import use_utc
+from contrail.session import checkpoint_dir, use_utc
 from contrail.sources.catalog import (
     DEFAULT_DATABASE,
     publish_table,
@@ -212,11 +212,14 @@ def refresh_stored_fact(
     order's newest version, and merges them on ``order_id`` into the month
     partitions, rewriting every month an order moved into or out of.  Other
     months are not touched.  Running it again with nothing new landed
-    changes nothing.  Returns the stored fact after the merge.
+    changes nothing, and a refresh that was interrupted is finished first.
+    Returns the stored fact after the merge.
     """
     use_utc(spark)
     s = Star.load(spark, root)
     name = f"{database}.{table}"
+    checkpoint_dir(spark)
+    finish_merge(spark, name, FACT_PARTITION)
     stored = spark.table(name)
     changes = fct_orders(staging.stage_order(increment(s.feeds.orders, stored)), s.dim_trip, s.dim_customer).checkpoint()
     merge_into_partitioned_table(

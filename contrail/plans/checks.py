@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.operators import quality as Q
-from contrail.operators.star import Star, bounded_broadcast
+from contrail.operators.star import Star
 from contrail.session import checkpoint_dir, use_utc
-from contrail.sources.catalog import new_table_path, point_table
+from contrail.sources.catalog import new_table_path, publish_snapshot
 from contrail.sources.feeds import LOADED_FEEDS, ORDER_FEED, Feeds
 
 # Default check times of the nightly run over the landed feeds, which end on 2025-06-30: recent-window checks
@@ -181,9 +181,8 @@ def order_reasons(orders: DataFrame, customers: DataFrame, trips: DataFrame) ->
     Only the unknown parent ids matter: the distinct ids the orders name are
     matched against the parents first (both sides reduced to distinct ids,
     combined map-side), and the ids no parent carries are checkpointed.  That
-    set is normally small; after a bounded count it is broadcast, so order
-    rows are flagged without being shuffled.  Past the bound the join is a
-    shuffle on the id.  Each order row meets at most one unknown-id row.
+    set is normally small, and adaptive execution then broadcasts it by its
+    measured size.  Each order row meets at most one unknown-id row.
     """
     from contrail.functions import parse_price
 
@@ -202,7 +201,7 @@ def order_reasons(orders: DataFrame, customers: DataFrame, trips: DataFrame) ->
         .distinct()
     )
     checkpoint_dir(orders.sparkSession)
-    unknown = bounded_broadcast(named.join(known, ["kind", "id"], "left_anti").checkpoint())
+    unknown = named.join(known, ["kind", "id"], "left_anti").checkpoint()
     cust = unknown.where(F.col("kind") == "customer").select(F.col("id").alias("_cid"))
     trip = unknown.where(F.col("kind") == "trip").select(F.col("id").alias("_tid"))
     rows = orders.join(cust, orders["customer_id"] == cust["_cid"], "left")
@@ -224,8 +223,8 @@ def validate_order_batch(spark: SparkSession, root: str) -> DataFrame:
     """Split landed orders into valid rows and a quarantine with reasons; return the quarantine.
 
     One pass writes both: rows are stored partitioned by outcome, so each
-    feed row lands in exactly one of ``valid_orders`` and
-    ``order_quarantine``.
+    feed row lands in exactly one of the catalog tables ``star.valid_orders``
+    and ``star.order_quarantine``, which later sessions can read.
     """
     f = _feeds(spark, root)
     tagged = order_reasons(f.orders, f.customers, f.trips).withColumn(
@@ -233,13 +232,10 @@ def validate_order_batch(spark: SparkSession, root: str) -> DataFrame:
     )
     path = new_table_path(spark, "order_validation")
     tagged.write.mode("errorifexists").partitionBy("outcome").parquet(path)
-    schema = tagged.schema
-    stored = spark.read.schema(schema).parquet(path)
-    stored.where(F.col("outcome") == "valid").select(*ORDER_FEED.fieldNames()).createOrReplaceTempView("valid_orders")
-    quarantine = stored.where(F.col("outcome") == "quarantine").select(*ORDER_FEED.fieldNames(), "reasons")
-    quarantine.createOrReplaceTempView("order_quarantine")
-    point_table(spark, "order_validation", path)
-    return quarantine
+    landed = ORDER_FEED.fields
+    publish_snapshot(spark, "valid_orders", path, T.StructType(landed), where="outcome = 'valid'")
+    flagged = T.StructType([*landed, tagged.schema["reasons"]])
+    return publish_snapshot(spark, "order_quarantine", path, flagged, where="outcome = 'quarantine'")
 
 
 def nightly_gated_build(spark: SparkSession, root: str, as_of: str = NIGHTLY_AS_OF, freshness_as_of: str = FRESHNESS_AS_OF) -> DataFrame:

@@ -185,7 +185,7 @@ def late_order_loads(spark: SparkSession, root: str) -> DataFrame:
 def gazetteer_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Trip cities the gazetteer cannot place, with how many trip rows name them."""
     s = _star(spark, root)
-    return history.gazetteer_coverage(s.feeds.trips, s.gazetteer, gazetteer_checked=True)
+    return history.gazetteer_coverage(s.feeds.trips, s.gazetteer)
 
 
 def approx_route_price_quantiles(spark: SparkSession, root: str) -> DataFrame:

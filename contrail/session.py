@@ -26,8 +26,7 @@ def use_utc(spark: SparkSession) -> SparkSession:
     Pins the session time zone to UTC: feed times and calendar days are UTC.
     Unless the user has chosen a static broadcast threshold, turns off
     broadcasts decided from size estimates: tables that grow with the data
-    are then broadcast only by adaptive execution, from their measured size,
-    and the fixed lookups only after a bounded count (``bounded_broadcast``).
+    are then broadcast only by adaptive execution, from their measured size.
     """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -105,6 +105,24 @@ def point_table(spark: SparkSession, name: str, path: str, database: str = DEFAU
     return qualified
 
 
+def publish_snapshot(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: T.StructType,
+    database: str = DEFAULT_DATABASE,
+    where: str = "true",
+) -> DataFrame:
+    """Move ``database.name`` to the complete rows stored at ``path`` (those that pass ``where``) in one catalog step.
+
+    The name is a view, so replacing it never leaves a moment without a table, as dropping and creating one would.
+    """
+    ensure_database(spark, database)
+    columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT {columns} FROM parquet.`{path}` WHERE {where}")
+    return spark.table(f"{database}.{name}")
+
+
 def publish_table(
     df: DataFrame,
     name: str,
@@ -124,16 +142,13 @@ def publish_table(
 
 
 def cluster_rows(df: DataFrame, partition_col: str, partition_value: Column, by: Sequence[str]) -> DataFrame:
-    """Group rows by partition value and sort them by ``by`` within each output file.
+    """Order rows by partition value and ``by`` across all output files, so that filters on them can skip files.
 
-    The rebalance hint shuffles rows by the partition column once, and
-    adaptive execution splits a large partition value into tasks of the
-    advisory size and merges small ones.  Each output file holds a sorted
-    slice of one partition: a month is a few large files, never one per task,
-    and no sampling pass is needed.
+    Range partitioning samples the rows first, which reads the input once more; every later read that filters by
+    these columns opens only the files whose range it needs.
     """
     keyed = df.withColumn(partition_col, partition_value)
-    return keyed.hint("rebalance", partition_col).sortWithinPartitions(partition_col, *by)
+    return keyed.repartitionByRange(partition_col, *by).sortWithinPartitions(partition_col, *by)
 
 
 def write_clustered(

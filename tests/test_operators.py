@@ -22,6 +22,15 @@ def test_flatten_model_specs_edge_cases(spark):
         ('{"M": {"Blank": {}}}',),
         ('{"M": {"NoEngine": {"max_seats": 1, "max_weight": 2, "max_distance": 3}}}',),
         ('{"M": {"A": ',),
+        # made-up broken lines: none of them may give a row
+        ('{"X": {"A": {}}} and more',),
+        ("{'X': {'A': {}}}",),
+        ('{"X": {"A": {"max_seats": "many"}, "B": {}}}',),
+        ('{"X": {"A": {"max_seats": 10.5}}}',),
+        ('{"X": {"A": null}}',),
+        ('{"X": {"A": {}}}, {"X": {"B": {}}}',),
+        ("[]",),
+        (None,),
     ]
     df = flatten_model_specs(spark.createDataFrame(lines, "record string"))
     rows = {(r.manufacturer, r.airplane_model): r for r in df.collect()}
@@ -191,6 +200,38 @@ def test_missing_load_days_with_explicit_range(spark):
     assert wide == ["2024-01-01", "2024-01-03", "2024-01-05"]
 
 
+def test_interrupted_merge_is_finished_by_the_next(spark, scratch, monkeypatch):
+    """The job dies before it changes the table, and again between writing months and clearing an emptied one."""
+    import os
+    from datetime import date
+
+    from contrail.sources.catalog import point_table
+
+    schema = "order_id long, order_date date"
+    month = F.trunc("order_date", "month")
+    stored = spark.createDataFrame([(1, date(2024, 1, 5)), (2, date(2024, 2, 5))], schema).withColumn("order_month", month)
+    path = os.path.join(scratch, "merge-interrupted")
+    stored.write.partitionBy("order_month").parquet(path)
+    table = point_table(spark, "merge_interrupted", path, database="test_merge")
+    moved = spark.createDataFrame([(1, date(2024, 2, 1))], schema)
+
+    def stop(*_):
+        raise InterruptedError
+
+    finish = incremental.finish_merge
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "finish_merge", lambda *_: None)
+        incremental.merge_into_partitioned_table(table, moved, "order_id", "order_month", month)
+    assert spark.table(table).where("order_month = '2024-01-01'").count() == 1
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "_sql_literal", stop)
+        with pytest.raises(InterruptedError):
+            finish(spark, table, "order_month")
+    finish(spark, table, "order_month")
+    got = sorted((r.order_id, str(r.order_date)) for r in spark.table(table).collect())
+    assert got == [(1, "2024-02-01"), (2, "2024-02-05")]
+
+
 def test_merge_rewrites_month_an_order_moved_out_of(spark, scratch):
     """An update that moves a month's only order leaves that month empty; NULL months too."""
     import os

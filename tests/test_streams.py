@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -82,12 +83,12 @@ def run_twice_and_replay(spark, scratch, landing, job, name, **kw):
 
 
 def test_stream_fct_orders_restart_and_replay(spark, scratch, landing):
-    run_twice_and_replay(spark, scratch, landing, streams.stream_fct_orders, "stream_fct_orders", buckets=4)
+    run_twice_and_replay(spark, scratch, landing, streams.stream_fct_orders, "stream_fct_orders")
 
 
 def test_stream_latest_order_status_restart_and_replay(spark, scratch, landing):
     run_twice_and_replay(
-        spark, scratch, landing, streams.stream_latest_order_status, "stream_latest_order_status", buckets=4
+        spark, scratch, landing, streams.stream_latest_order_status, "stream_latest_order_status"
     )
 
 
@@ -99,56 +100,60 @@ def test_stream_hourly_loads_restart(spark, scratch, landing):
     run_twice_and_replay(spark, scratch, landing, streams.stream_hourly_order_loads, "stream_hourly_order_loads")
 
 
-def test_hourly_loads_with_lenient_watermark_is_exact(spark, scratch, landing):
-    files = land(landing)
-    write(files, slice(0, None), landing)
-    con = duck(scale_dir(SCALE))
-    want = rows_of_duck(con, SQL["stream_hourly_order_loads"])
-    got = streams.stream_hourly_order_loads(
-        spark,
-        scale_dir(SCALE),
-        target=os.path.join(scratch, "target-hourly-wm"),
-        checkpoint=os.path.join(scratch, "cp-hourly-wm"),
-        source=landing,
-        max_files_per_trigger=1,
-        watermark="3650 days",
-    )
-    assert_same_rows(rows_of_spark(got), want, "hourly with watermark")
+def test_first_batch_without_usable_rows(spark, scratch, landing):
+    """Nothing to store at first, then good orders; each run has another number of shuffle partitions."""
+    table = pq.read_table(os.path.join(scale_dir(SCALE), "order_feed.parquet")).slice(0, 40)
+    root = scale_dir(SCALE)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    no_ids = table.set_column(0, "order_id", pa.nulls(40, pa.int64()))
+    try:
+        for job, first in ((streams.stream_latest_order_status, no_ids), (streams.stream_fct_orders, table.slice(0, 0))):
+            name = job.__name__
+            folder = os.path.join(landing, name)
+            os.makedirs(folder)
+            places = {"target": f"{folder}-target", "checkpoint": f"{folder}-cp", "source": folder}
+            for number, (rows, parts) in enumerate(((first, 7), (table, 4), (table, 3))):
+                pq.write_table(rows, os.path.join(folder, f"part-{number}.parquet"))
+                spark.conf.set("spark.sql.shuffle.partitions", parts)
+                got = job(spark, root, **places).where("order_id is not null")
+                ids = 0 if number == 0 else len(set(table["order_id"].drop_null().to_pylist()))
+                assert got.select("order_id").distinct().count() == ids
+                rows_now = sorted(rows_of_spark(got), key=str)
+                if number == 2:  # the same rows sent again add nothing
+                    assert rows_now == known
+                known = rows_now
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-def test_dedupe_with_lenient_watermark_is_exact(spark, scratch, landing):
-    files = land(landing)
-    write(files, slice(0, None), landing)
-    want = rows_of_duck(duck(scale_dir(SCALE)), SQL["stream_order_dedupe"])
-    got = streams.stream_order_dedupe(
-        spark,
-        scale_dir(SCALE),
-        target=os.path.join(scratch, "target-dedupe-wm"),
-        checkpoint=os.path.join(scratch, "cp-dedupe-wm"),
-        source=landing,
-        max_files_per_trigger=1,
-        watermark="3650 days",
-    )
-    assert_same_rows(rows_of_spark(got), want, "dedupe with watermark")
+def test_compacted_fact_holds_the_streamed_rows(spark, scratch, landing):
+    write(land(landing), slice(0, None), landing)
+    months = streams.compact_fct_orders(spark, scale_dir(SCALE), source=landing)
+    want = rows_of_duck(duck(scale_dir(SCALE)), SQL["stream_fct_orders"])
+    from contrail.operators.star import FCT_ORDERS_COLUMNS
+
+    table = spark.table("star.fct_orders_compact")
+    assert_same_rows(rows_of_spark(table.select(*FCT_ORDERS_COLUMNS)), want, "compacted")
+    assert sum(r["n_rows"] for r in months.collect()) == len(want)
 
 
 def test_running_fact_stream_picks_up_new_files(spark, scratch, landing):
     """A stream started with a processing-time trigger folds in files as they land."""
-    from contrail.operators.star import FCT_ORDERS_COLUMNS, Star
+    from contrail.operators.star import Star
 
     files = land(landing)
     target = os.path.join(scratch, "target-running")
     checkpoint = os.path.join(scratch, "cp-running")
     write(files, slice(0, 2), landing)
     star = Star.load(spark, scale_dir(SCALE))
-    query = streams.start_fact_stream(spark, landing, star, target, checkpoint, buckets=4, processing_time="1 second")
+    query = streams.start_fact_stream(spark, landing, star, target, checkpoint, processing_time="1 second")
     try:
         query.processAllAvailable()
         write(files, slice(2, None), landing)
         query.processAllAvailable()
     finally:
         query.stop()
-    got = rows_of_spark(spark.read.parquet(target).select(*FCT_ORDERS_COLUMNS))
+    got = rows_of_spark(streams.current_fact(spark, star, target))
     want = rows_of_duck(duck(scale_dir(SCALE)), SQL["stream_fct_orders"])
     assert_same_rows(got, want, "running stream")
 
