@@ -17,7 +17,7 @@ RULES = ("start", "end")
 
 def token_characters(text_bytes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of the character that holds each token's first byte, and that of its last byte."""
-    characters = np.cumsum((text_bytes & 0xC0) != 0x80) - 1
+    characters = np.cumsum((text_bytes & 0xC0) != 0x80, dtype=np.int32) - 1
     ends = np.cumsum(lengths)
     return characters[ends - lengths], characters[ends - 1]
 

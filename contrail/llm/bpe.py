@@ -224,13 +224,17 @@ class Encoder:
         """Bytes of all texts one after another, and how many each text has."""
         lengths = self.token_lengths[ids]
         sums = np.append(0, np.cumsum(lengths))
-        return take_ragged(self.token_bytes, self.token_starts[ids], lengths), np.diff(
-            sums[np.cumsum(counts)], prepend=0
-        )
+        parts = [np.zeros(0, np.uint8)]
+        for low in range(0, len(ids), DECODED_IDS):
+            part = slice(low, low + DECODED_IDS)
+            parts.append(take_ragged(self.token_bytes, self.token_starts[ids[part]], lengths[part]))
+        return np.concatenate(parts), np.diff(sums[np.cumsum(counts)], prepend=0)
 
 
 # Ids in one matrix; about 40 bytes of working memory each.
 CELLS = 1_000_000
+# Ids decoded at once; about 80 bytes of working memory each.
+DECODED_IDS = 500_000
 # A worker forgets the words it has encoded when their ids exceed this number (about 40 MB).
 KNOWN_IDS = 4_000_000
 
