@@ -234,7 +234,7 @@ class Encoder:
 # Ids in one matrix; about 40 bytes of working memory each.
 CELLS = 1_000_000
 # Ids decoded at once; about 80 bytes of working memory each.
-DECODED_IDS = 500_000
+DECODED_IDS = 250_000
 # A worker forgets the words it has encoded when their ids exceed this number (about 40 MB).
 KNOWN_IDS = 4_000_000
 

@@ -14,8 +14,8 @@ import regex
 STOP_MARK = 0x110000  # one past the last code point, so no text holds it
 LETTER, NUMBER, SPACE, OTHER, STOP = range(5)
 
-# Texts handled at once; at about 60 bytes of working memory a character this stays near 120 MB.
-CHUNK_CHARS = 2_000_000
+# Texts handled at once; at about 60 bytes of working memory a character this stays near 60 MB.
+CHUNK_CHARS = 1_000_000
 
 
 @cache
