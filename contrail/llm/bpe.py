@@ -222,13 +222,18 @@ class Encoder:
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bytes of all texts one after another, and how many each text has."""
-        lengths = self.token_lengths[ids]
-        sums = np.append(0, np.cumsum(lengths))
-        parts = [np.zeros(0, np.uint8)]
+        ends = np.cumsum(counts)
+        end_bytes = np.zeros(len(counts), np.int64)
+        parts, done = [np.zeros(0, np.uint8)], 0
         for low in range(0, len(ids), DECODED_IDS):
-            part = slice(low, low + DECODED_IDS)
-            parts.append(take_ragged(self.token_bytes, self.token_starts[ids[part]], lengths[part]))
-        return np.concatenate(parts), np.diff(sums[np.cumsum(counts)], prepend=0)
+            part = ids[low : low + DECODED_IDS]
+            lengths = self.token_lengths[part]
+            sums = np.append(0, np.cumsum(lengths))
+            ended = slice(*np.searchsorted(ends, [low, low + len(part)], "right"))
+            end_bytes[ended] = done + sums[ends[ended] - low]
+            parts.append(take_ragged(self.token_bytes, self.token_starts[part], lengths))
+            done += len(parts[-1])
+        return np.concatenate(parts), np.diff(end_bytes, prepend=0)
 
 
 # Ids in one matrix; about 40 bytes of working memory each.
