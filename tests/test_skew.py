@@ -1,17 +1,25 @@
-"""A key holding a third of all rows: adaptive execution splits it in the fact's joins.
+"""Keys holding a large share of all rows.
 
-The orders are made up for the test: one customer holds a third of them.
+Adaptive execution splits a customer with a third of all orders in the fact's joins. Orders without a trip id stay out
+of the slices' join with trips. The orders are made up or altered for the tests.
 """
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from contrail.operators import metrics as M
 from contrail.operators.staging import stage_order
 from contrail.operators.star import fct_orders
+from contrail.plans import reports
+from contrail.plans.reference_sql import reference_sql
+from contrail.sources.feeds import SCHEMAS, read_feed
+from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
+from tests.conftest import duck, scale_dir
 
 SKEW_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -77,3 +85,50 @@ def test_hot_customer_is_split_and_results_unchanged(spark):
                 spark.conf.set(k, v)
     plain = {r.customer_type: r.revenue for r in by_type.collect()}
     assert skewed == plain
+
+
+@pytest.fixture(scope="module")
+def half_without_trip(spark, scratch):
+    """The landed tables with every second order's trip id removed."""
+    root = os.path.join(scratch, "half-without-trip")
+    for name in SCHEMAS:
+        rows = read_feed(spark, scale_dir("sf0.001"), name)
+        if name == "order_feed":
+            rows = rows.withColumn("trip_id", F.when(F.col("order_id") % 2 == 0, F.col("trip_id")))
+        rows.coalesce(1).write.parquet(os.path.join(root, f"{name}.parquet"))
+    return root
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.revenue_by_origin_country,
+        reports.revenue_by_destination_country,
+        reports.revenue_by_plane_size,
+        reports.revenue_by_customer_type,
+        reports.orders_by_trip_distance,
+        reports.orders_by_price_category,
+        reports.orders_by_plane_size,
+        reports.revenue_by_customer_group,
+        reports.revenue_rollup_by_geography,
+        reports.slice_orders,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_orders_without_trip_stay_out_of_the_join(spark, half_without_trip, job):
+    rows = job(spark, half_without_trip)
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    joined = [side for side in left_sides(plan) if "trip_id" in side[0]]
+    assert joined and all("isnotnull(trip_id" in text for _, text in joined)
+    with duck(half_without_trip) as con:
+        want = rows_of_duck(con, reference_sql()[job.__name__])
+    assert_same_rows(rows_of_spark(rows), want, job.__name__)
+
+
+def left_sides(plan) -> list[tuple[str, str]]:
+    """For each left outer join of a plan: its condition and its left side, as text."""
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    found = [side for child in children for side in left_sides(child)]
+    if plan.nodeName() == "Join" and plan.joinType().toString() == "LeftOuter":
+        found.append((plan.condition().toString(), children[0].toString()))
+    return found
