@@ -86,10 +86,26 @@ def new_table_path(spark: SparkSession, name: str, database: str = DEFAULT_DATAB
     return f"{base}/contrail/{database}/{name}/{run_id()}"
 
 
+def _has_columns_of(spark: SparkSession, qualified: str, path: str) -> bool:
+    """Whether the name is a table with exactly the columns stored at ``path``, and neither has partitions."""
+    if not spark.catalog.tableExists(qualified) or any(c.isPartition for c in spark.catalog.listColumns(qualified)):
+        return False
+    # Looked up recursively, files show no partition columns.
+    in_files = spark.read.option("recursiveFileLookup", "true").parquet(path).schema
+    return in_files == spark.read.parquet(path).schema == spark.table(qualified).schema
+
+
 def point_table(spark: SparkSession, name: str, path: str, database: str = DEFAULT_DATABASE) -> str:
-    """Make ``database.name`` the table stored at ``path``, replacing any previous one."""
+    """Make ``database.name`` the table stored at ``path``, replacing any previous one.
+
+    A table without partitions whose columns stay the same moves in one catalog step, so readers always find it.
+    Other tables are dropped and created anew.
+    """
     ensure_database(spark, database)
     qualified = f"{database}.{name}"
+    if _has_columns_of(spark, qualified, path):
+        spark.sql(f"ALTER TABLE {_quote(qualified)} SET LOCATION '{path}'")
+        return qualified
     for attempt in range(3):
         spark.sql(f"DROP TABLE IF EXISTS {_quote(qualified)}")
         try:

@@ -74,6 +74,21 @@ def test_fact_is_stored_by_month(spark):
     assert built > 0 and fact.count() == built and stored.count() == built
 
 
+def test_replacing_a_table_keeps_its_name_in_the_catalog(spark):
+    from contrail.sources.catalog import publish_table
+
+    publish_table(spark.range(3), "replaced", database="test_publish")
+    spark.sql("ALTER TABLE test_publish.replaced SET TBLPROPERTIES ('owner_note' = 'kept')")
+    assert publish_table(spark.range(5), "replaced", database="test_publish").count() == 5
+    # Dropping the table would have lost its properties.
+    assert spark.sql("SHOW TBLPROPERTIES test_publish.replaced ('owner_note')").first()["value"] == "kept"
+    months = spark.range(4).withColumn("month", F.col("id") % 2)
+    for _ in range(2):
+        stored = publish_table(months, "replaced", database="test_publish", partition_by=["month"])
+        assert_same_rows(rows_of_spark(stored.select("id", "month")), rows_of_spark(months), "partitioned")
+    assert publish_table(months.select("id"), "replaced", database="test_publish").columns == ["id"]
+
+
 def test_register_csv_source_with_declared_schema(spark, scratch):
     from contrail.sources.catalog import register_source
 
