@@ -35,8 +35,9 @@ LOOSE = {
     "card": r"(?<![0-9])[0-9]{4}(?:[ ._/-]{1,3}+[0-9]{4}){3}(?![0-9])",
     "phone": r"(?<![0-9A-Za-z])(?:00|\+ ?)?(?:\(?[0-9]{1,4}\)?[ ./-]{1,2}+){2,5}[0-9]{2,6}(?![0-9A-Za-z])",
 }
-# A text without this character or pair holds no strict or loose span of the kind.
-NEEDED = {"email": r"@|[(\[]at[)\]]", "ip": r"[0-9]", "card": r"[0-9]{4}", "phone": r"[0-9]{2}"}
+# A text without a match of this holds no strict or loose span of the kind. Cards and phone numbers may be written digit
+# by digit.
+NEEDED = {"email": r"@|[(\[]at[)\]]", "ip": r"[0-9]", "card": r"[0-9]", "phone": r"\+[0-9]|[0-9]{2}"}
 CONTEXT_WORDS = r"tel|phone|call|fax|mobile|mail|contact|write|card|visa|pay|account|host|server|login|addr"
 CONTEXT = 24
 SPANS = "array<struct<kind:string,start:int,end:int,text:string>>"

@@ -18,6 +18,7 @@ TEXTS = [
     None, "", "me@x.y_z@a.b.c", "+1 (743) 555-3824x +12 +1 2", "4111 1111 1111 1111 and 4111-1111-1111-1112",
     "1.2.3.4.5.6.7.8 999.1.1.1 0000.1.1.000255", "😀 a@b.co é +49 30 1234567 中", "a@b.c." * 200, "1" * 30_000,
     "+" + "1 " * 5000, "x" * 100_000, "1234567890123 4 5 6 7 8 9 0", "+4111 1111 1111 1111 in 8.8.8.8@b.com",
+    "card 378 282 246 310 005 ok", "call +4 9 3 0 1 2 3 4 5 6 7 now",
 ]
 
 
