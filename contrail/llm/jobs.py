@@ -47,7 +47,8 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every document, by models of the labelled documents that are not held out."""
     docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
     model = toxic_words.fit(toxic_words.labelled_texts(docs, labels.where(~held_out())))
-    scored = docs.select("doc_id", held_out().alias("held_out"), toxic_words.toxicity(model).alias("score"))
+    scored = toxic_words.toxicity(model, docs.select("doc_id", "text"))
+    scored = scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

@@ -15,7 +15,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely ordinary than toxic, judged by models of the labelled ones."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = toxicity.fit(toxicity.labelled_texts(docs, labels))
-    return docs.where(toxicity.toxicity(model) < 0.5)
+    return toxicity.toxicity(model, docs).where(F.col("toxicity") < 0.5).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

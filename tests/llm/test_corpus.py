@@ -59,12 +59,23 @@ def test_toxicity_on_held_out_texts(spark):
     train = spark.createDataFrame(rows[:600] + [(None, 0), ("", None), ("kasel", 7)], "text string, toxic int")
     model = toxicity.fit(train)
     test = spark.createDataFrame(rows[600:], "text string, toxic int")
-    scored = test.select("toxic", toxicity.toxicity(model).alias("score")).collect()
-    assert all((r["score"] >= 0.5) == bool(r["toxic"]) for r in scored)
-    odd = spark.createDataFrame([(None,), ("",), ("123",)], "text string").select(toxicity.toxicity(model)).collect()
-    assert len({r[0] for r in odd}) == 1 and 0 <= odd[0][0] < 0.5
+    scored = toxicity.toxicity(model, test).collect()
+    assert len(scored) == 200 and all((r["toxicity"] >= 0.5) == bool(r["toxic"]) for r in scored)
+    odd = toxicity.toxicity(model, spark.createDataFrame([(None,), ("",), ("123",)], "text string")).collect()
+    assert len(odd) == 3 and len({r["toxicity"] for r in odd}) == 1 and 0 <= odd[0]["toxicity"] < 0.5
     alone = toxicity.fit(train.where("toxic = 0"))
-    assert test.select(toxicity.toxicity(alone)).distinct().count() == 1
+    assert toxicity.toxicity(alone, test).select("toxicity").distinct().count() == 1
+
+
+def test_rare_toxic_words_count_in_a_large_corpus(spark):
+    (rare, common), _ = toxicity.words_of(["grubble kasel"])  # a stand-in for an insult, and an ordinary word
+    contexts = [(int(rare), 12, 12), (int(common), 200_000, 4_000_000)]
+    words = toxicity.word_differences(spark.createDataFrame(contexts, "word long, toxic long, all long"))
+    model = toxicity.ToxicityModel(words, toxicity.word_slots(words))
+    docs = spark.createDataFrame([(1, "kasel Grubble"), (1, "kasel"), (None, "grubble"), (None, "grubble")], "id int, text string")
+    scores = {(r["id"], r["text"]): r["raw"] for r in toxicity.raw_scores(model, docs).collect()}
+    whole = scores[None, "grubble"]
+    assert whole > 1 and scores == {(1, "kasel Grubble"): whole / 2, (1, "kasel"): 0, (None, "grubble"): whole}
 
 
 def test_likeness_counts_shared_passages():
