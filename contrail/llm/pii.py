@@ -169,54 +169,40 @@ def read_trees(description: str) -> list[tuple[float, Tree]]:
     return [(float(head[1]), _read_tree(lines)) for head in heads if head]
 
 
+def _examples(texts: DataFrame) -> DataFrame:
+    """All proposals as ``kind``, ``features`` and ``label``: 1 if a certain span of the kind overlaps, else 0."""
+    found = texts.select(certain_spans(F.col("text")).alias("certain"), F.explode(proposals(F.col("text"))).alias("span"))
+    same_kind = F.filter("certain", lambda other: other["kind"] == F.col("span.kind"))
+    return found.select("span.kind", "span.features", _overlaps(F.col("span"), same_kind).cast("double").alias("label"))
+
+
 def fit(docs: DataFrame, text: str = "text", max_documents: int = 20_000, least_precision: float = 0.95) -> SpanModel:
-    """Train on the proposals in about ``max_documents`` texts, chosen by hash.
+    """Train on the proposals in three quarters of about ``max_documents`` texts, chosen by hash.
 
     A proposal that overlaps a certain span of its kind is a positive example. The features don't show what made that
     span certain, so other proposals of the same form and context score alike. A kind's threshold is the least score
-    above which ``least_precision`` of the proposals in texts kept out of training are positive; a kind for which no
-    score reaches that adds no spans. Without both positive and negative examples nothing is added.
+    above which ``least_precision`` of the proposals in all texts kept out of training are positive; a kind for which
+    no score reaches that adds no spans. Without both positive and negative examples nothing is added.
     """
     share = max_documents / max(1, docs.count())
-    key = F.pmod(F.xxhash64(text), F.lit(1_000_000))
-    examples = (
-        docs.where(key < int(min(1.0, share) * 1_000_000))
-        .select(F.col(text).alias("text"), (key % 4 == 0).alias("kept_out"))
-        .select(
-            "kept_out",
-            certain_spans(F.col("text")).alias("certain"),
-            F.explode(proposals(F.col("text"))).alias("span"),
-        )
-        .select(
-            "kept_out",
-            "span.kind",
-            "span.features",
-            F.exists(
-                "certain",
-                lambda other: (other["kind"] == F.col("span.kind"))
-                & (other["start"] < F.col("span.end"))
-                & (F.col("span.start") < other["end"]),
-            )
-            .cast("double")
-            .alias("label"),
-        )
-        .cache()
-    )
+    texts = docs.select(F.col(text).alias("text"))
+    key = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    trained = (key < int(min(1.0, share) * 1_000_000)) & (key % 4 != 0)
+    training = _examples(texts.where(trained)).withColumn("vector", array_to_vector("features")).cache()
     try:
-        training = examples.where(~F.col("kept_out")).withColumn("vector", array_to_vector("features"))
         if training.select("label").distinct().count() < 2:
             return SpanModel()
         trees = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=10, maxDepth=3, seed=1).fit(training)
-        model = SpanModel(read_trees(trees.toDebugString))
-        bins = (
-            examples.where("kept_out")
-            .groupBy("kind", F.floor(model.score(F.col("features")) * 100).alias("bin"))
-            .agg(F.sum("label").alias("right"), F.count("*").alias("all"))
-            .orderBy(F.desc("bin"))
-            .collect()  # 101 bins for each kind at most
-        )
     finally:
-        examples.unpersist()
+        training.unpersist()
+    model = SpanModel(read_trees(trees.toDebugString))
+    bins = (
+        _examples(texts.where(~trained))
+        .groupBy("kind", F.floor(model.score(F.col("features")) * 100).alias("bin"))
+        .agg(F.sum("label").alias("right"), F.count("*").alias("all"))
+        .orderBy(F.desc("bin"))
+        .collect()  # 101 bins for each kind at most
+    )
     thresholds = {}
     for kind in KINDS:
         right = every = 0

@@ -64,3 +64,11 @@ def test_model_adds_spans_of_the_same_form(spark):
     added = [[s["kind"] for s in r[0]] for r in new.select(pii.added_spans(model, text, pii.certain_spans(text))).collect()]
     assert added == [["phone"], [], []]
     assert pii.fit(new.limit(0)) == pii.SpanModel()
+
+
+def test_kinds_missing_from_the_sample_get_a_threshold(spark):
+    texts = [f"please call +{i % 9 + 1} ({200 + i}) 555-{1000 + i} today" for i in range(600)]
+    texts += [f"lot 00{i % 10} {i % 7}/{i % 12}/{2000 + i} shelf" for i in range(600)]
+    texts += [f"login from host 10.20.30.{i} today" for i in range(15, 19)]  # none is in the sample
+    model = pii.fit(spark.createDataFrame([(t,) for t in texts], "text string"), max_documents=200)
+    assert "ip" in model.thresholds
