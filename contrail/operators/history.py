@@ -13,26 +13,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import parse_price
+from contrail.operators.timelines import last_known
 
 LIVE_STATUSES = ("Booked", "Finished")
 ORDER_COLUMNS = ["order_id", "customer_id", "trip_id", "price_eur", "seat_no", "status", "_loaded_at"]
 
 
-def newest_versions(rows: DataFrame, key: str, ts: str = "_loaded_at", count_as: str | None = None) -> DataFrame:
+def newest_versions(
+    rows: DataFrame, key: str, ts: str = "_loaded_at", count_as: str | None = None, first_as: str | None = None
+) -> DataFrame:
     """Distinct rows at each key's newest load time; ties that differ all stay.
 
     Rows with a NULL key or load time are ignored.  With ``count_as`` the
-    number of distinct rows the key has over all load times is added.
+    number of distinct rows the key has over all load times is added, with
+    ``first_as`` its earliest load time.
     """
     distinct = rows.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).distinct()
     aggs = [F.max(ts).alias("_newest")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
+    if first_as:
+        aggs.append(F.min(ts).alias(first_as))
     per_key = distinct.groupBy(F.col(key).alias("_key")).agg(*aggs)
     joined = distinct.join(
         per_key, (distinct[key] == per_key["_key"]) & (distinct[ts] == per_key["_newest"]), "inner"
     )
-    keep = list(rows.columns) + ([count_as] if count_as else [])
+    keep = [*rows.columns, *(c for c in (count_as, first_as) if c)]
     return joined.select(*keep)
 
 
@@ -106,6 +112,35 @@ def order_status_transitions(orders: DataFrame) -> DataFrame:
     return pairs.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
 
 
+def rescheduled_orders(orders: DataFrame, stage_trip: DataFrame) -> DataFrame:
+    """Booked seats whose trip now departs at another time than was known when the order first landed.
+
+    One row per current order row (see ``newest_versions``) with status exactly ``Booked``.  Orders whose trip had
+    no known departure when they landed are left out.  ``shift_minutes`` is negative when the trip leaves earlier.
+    """
+    latest = newest_versions(orders.select(*ORDER_COLUMNS), "order_id", first_as="_ordered_at")
+    booked = latest.where((F.col("status") == "Booked") & F.col("trip_id").isNotNull()).select(
+        "order_id", "customer_id", "trip_id", "seat_no", "_ordered_at"
+    )
+    departures = stage_trip.where(F.col("start_timestamp").isNotNull() & F.col("_loaded_at").isNotNull()).select(
+        "trip_id", "_loaded_at", F.col("start_timestamp").alias("booked_departure")
+    )
+    then = last_known(booked, departures, "trip_id", "_ordered_at", "_loaded_at", "booked_departure")
+    now = departures.groupBy("trip_id").agg(
+        F.max(F.struct("_loaded_at", "booked_departure"))["booked_departure"].alias("current_departure")
+    )
+    moved = then.join(now, "trip_id").where(F.col("booked_departure") != F.col("current_departure"))
+    return booked.join(moved, ["trip_id", "_ordered_at"]).select(
+        "order_id",
+        "customer_id",
+        "trip_id",
+        "seat_no",
+        "booked_departure",
+        "current_departure",
+        F.timestamp_diff("MINUTE", "booked_departure", "current_departure").alias("shift_minutes"),
+    )
+
+
 def trip_departures(stage_trip: DataFrame) -> DataFrame:
     """Earliest known departure per trip (one row per trip)."""
     return (
@@ -288,6 +323,7 @@ __all__ = [
     "net_revenue_by_month",
     "newest_versions",
     "order_status_transitions",
+    "rescheduled_orders",
     "route_prices",
     "seat_load_factor",
     "stale_fact_orders",

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from contrail.operators import staging
 from contrail.operators.incremental import finish_merge, increment, merge_into_partitioned_table
 from contrail.operators import specs as model_specs
+from contrail.operators.kpis import KPIS, kpi_figures, kpi_table, long_figures
+from contrail.operators.mart import ORDER_MART_COLUMNS, order_mart
+from contrail.operators.metrics import StarTables
 from contrail.operators.star import (
     DIM_AEROPLANE_COLUMNS,
     DIM_CUSTOMER_COLUMNS,
@@ -20,6 +23,7 @@ from contrail.operators.star import (
     dim_trip,
     fct_orders,
 )
+from contrail.operators.timelines import record_history
 from contrail.session import checkpoint_dir, use_utc
 from contrail.sources.catalog import (
     DEFAULT_DATABASE,
@@ -32,6 +36,8 @@ from contrail.sources.feeds import SCHEMAS, Feeds, feed_path
 
 FACT_PARTITION = "order_month"
 FACT_CLUSTER = ("order_date", "customer_key")
+MART_CLUSTER = ("order_date", "order_id")
+KPI_DATABASE = "kpi"
 
 
 def store_fact(fact: DataFrame, name: str = "fct_orders", database: str = DEFAULT_DATABASE) -> DataFrame:
@@ -47,6 +53,19 @@ def store_fact(fact: DataFrame, name: str = "fct_orders", database: str = DEFAUL
     return stored.select(*FCT_ORDERS_COLUMNS)
 
 
+def store_mart(mart: DataFrame, name: str = "order_mart", database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Store the order mart by month of departure, clustered by date, which dashboards filter by."""
+    stored = write_clustered(
+        mart,
+        name,
+        by=MART_CLUSTER,
+        partition_col=FACT_PARTITION,
+        partition_value=F.trunc("order_date", "month"),
+        database=database,
+    )
+    return stored.select(*ORDER_MART_COLUMNS)
+
+
 # --- raw namespace and staging ---------------------------------------------------
 
 
@@ -150,6 +169,33 @@ def build_fct_orders(spark: SparkSession, root: str) -> DataFrame:
     return store_fact(Star.load(spark, root).fct_orders)
 
 
+def build_customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store every version of every customer record, with the period in which it was current."""
+    use_utc(spark)
+    customers = Feeds.load(spark, root).customers.withColumnRenamed("name", "customer_name")
+    values = ["customer_name", "customer_group_id", "email", "phone_number"]
+    return publish_table(record_history(customers, "customer_id", "_loaded_at", values), "customer_history")
+
+
+def build_order_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the flat order table for dashboards, in which every order, trip, customer and plane counts once."""
+    use_utc(spark)
+    return store_mart(order_mart(Feeds.load(spark, root)))
+
+
+def publish_kpi_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the ten KPI tables in one pass over the orders, and return every figure in one long table."""
+    use_utc(spark)
+    s = Star.load(spark, root)
+    tables = StarTables(None, s.dim_trip, s.dim_customer, s.dim_aeroplane, s.dim_location, s.stage_order)
+    checkpoint_dir(spark)
+    # A few rows per country, band and calendar day: one file is enough.
+    figures = kpi_figures(tables).repartition(1).checkpoint()
+    for name in KPIS:
+        publish_table(kpi_table(figures, name), name, database=KPI_DATABASE)
+    return long_figures(figures)
+
+
 def full_star_build(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Build and store all six star tables from the landed feeds.
 

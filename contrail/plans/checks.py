@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.operators import quality as Q
+from contrail.operators.drift import column_drift
 from contrail.operators.star import Star
 from contrail.session import checkpoint_dir, use_utc
 from contrail.sources.catalog import new_table_path, publish_snapshot
@@ -144,6 +145,16 @@ def source_quality_report(spark: SparkSession, root: str, as_of: str = NIGHTLY_A
     return Q.quality_report(Q.source_checks(f, mode="recent", as_of=as_of))
 
 
+def monitor_feed_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed, column and month of load: rows, share of NULLs now and before, distinct and never seen values."""
+    feeds = _feeds(spark, root).by_name()
+    parts = [column_drift(feeds[name]).select(F.lit(name).alias("feed_name"), "*") for name in LOADED_FEEDS]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def star_tables(star: Star) -> dict[str, DataFrame]:
     """The dimensions and fact that the declared output checks look at, by table name."""
     return {

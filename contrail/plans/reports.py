@@ -159,6 +159,12 @@ def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
     return history.order_status_transitions(_star(spark, root).feeds.orders)
 
 
+def rescheduled_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Booked seats whose trip now departs at another time than was known when the order landed."""
+    s = _star(spark, root)
+    return history.rescheduled_orders(s.feeds.orders, s.stage_trip)
+
+
 def cancellation_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Share of current orders that are cancelled, per departure month."""
     s = _star(spark, root)
