@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import attribution, bpe, neighbours, packing, pii, sharding, simhash
+from contrail.llm import attribution, bpe, neighbours, packing, pii, ppm, sharding, simhash
 from contrail.llm import toxicity as toxic_words
 from contrail.llm.tables import stored
 
@@ -108,3 +108,9 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
 def _positions(spans):
     """Spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log probability by a language model that is trained on four fifths of them."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    return ppm.score_texts(_table(spark, root, "documents"), held_out=fold == 1)
