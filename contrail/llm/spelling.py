@@ -3,7 +3,8 @@
 Near words are found by pivotal grams.  All pairs of neighbouring letters are ranked from rare to common.  One edit
 destroys at most two of a word's pairs, so the three rarest (its prefix) can't all go, and of two pairs that don't
 overlap (its pivots, taken from the prefix) one stays.  Of two near words, one thus has a pivot that is in the other's
-prefix, at the same place or shifted by one if the lengths differ.  Only such pairs are compared.
+prefix, at the same place or shifted by one if the lengths differ.  As the edit lies on one side of that pivot, the
+words are equal from the pivot to the end on the other side.  Only words that meet in this way are compared.
 """
 
 from __future__ import annotations
@@ -23,8 +24,6 @@ from contrail.llm.tables import stored
 
 LETTERS = "A-Za-zÀ-ÿ"  # 122 characters at most, so there are few pairs of letters
 PREFIX = 3
-# Changes of length and place from a word to a near one, for a pair of letters that the edit leaves alone.
-SHIFTS = ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))
 # Rows handed to Spark at once.
 ROWS = 50_000
 
@@ -79,29 +78,48 @@ def pivots(places: list[int], weights: list[float]) -> tuple[int, int]:
     return best[1:]
 
 
+def letter_set(word: str) -> int:
+    """The word's letters as bits; one edit changes at most two of them."""
+    return sum(1 << bit for bit in {ord(letter) % 63 for letter in word})
+
+
 def _grams(words: DataFrame, order: Mapping[str, tuple[int, int]]) -> DataFrame:
-    """Each word's prefix: its rarest pairs of letters with their places, and whether they are pivots."""
-    schema = T.StructType([*words.schema]).add("gram", "string").add("place", "integer").add("pivot", "boolean")
+    """Each word's prefix: the places of its rarest pairs of letters, and whether they are pivots."""
+    schema = T.StructType([*words.schema]).add("letters", "long").add("place", "integer").add("pivot", "boolean")
     fields = to_arrow_schema(schema)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams, places, chosen = [], [], []
+            letters, places, chosen = [], [], []
             for word in batch.column("word").to_pylist():
                 ranked = sorted((order[word[i : i + 2]], i) for i in range(len(word) - 1))[:PREFIX]
                 by_place = sorted((i, rank[0]) for rank, i in ranked)
                 at = [i for i, _ in by_place]
                 two = pivots(at, [count for _, count in by_place])
-                grams.extend(word[i : i + 2] for i in at)
+                letters.extend([letter_set(word)] * PREFIX)
                 places.extend(at)
                 chosen.extend(i in two for i in at)
             repeated = batch.take(pa.array(np.repeat(np.arange(len(batch)), PREFIX)))
-            arrays = [*repeated.columns, pa.array(grams), pa.array(places, pa.int32()), pa.array(chosen)]
+            arrays = [*repeated.columns, pa.array(letters), pa.array(places, pa.int32()), pa.array(chosen)]
             yield pa.RecordBatch.from_arrays(arrays, schema=fields)
 
     return words.mapInArrow(select, schema)
 
 
+def _sides(grams: DataFrame, shifts: tuple[int, ...]) -> DataFrame:
+    """Each pair of letters with all that stands before it, and with all that stands after it.
+
+    ``length`` is that of the other word; the place there follows from it and from the side that is equal.
+    """
+    parts = F.array(
+        F.struct(F.lit(True).alias("start"), F.substring("word", F.lit(1), F.col("place") + 2).alias("part")),
+        F.struct(F.lit(False).alias("start"), F.substring("word", F.col("place") + 1, F.length("word")).alias("part")),
+    )
+    each = grams.select("word", "n", "letters", F.explode(parts).alias("side"), F.length("word").alias("_length"))
+    longer = F.explode(F.array(*map(F.lit, shifts))).alias("_longer")
+    return each.select("*", longer).select("word", "n", "letters", "side.*", (F.col("_length") + F.col("_longer")).alias("length"))
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs of words that differ by one inserted, deleted or replaced letter, in both directions.
 
@@ -112,15 +130,11 @@ def near_words(words: DataFrame) -> DataFrame:
     counts = words.select(F.explode(pairs).alias("gram")).groupBy("gram").count().collect()
     order = {row.gram: (row["count"], i) for i, row in enumerate(sorted(counts, key=lambda r: (r["count"], r.gram)))}
     grams = stored(_grams(words.select("word", "n"), order))
-    length = F.length("word")
-    shifts = F.array(*[F.struct(F.lit(a).alias("length"), F.lit(b).alias("place")) for a, b in SHIFTS])
-    asking = (
-        grams.where("pivot")
-        .select("word", "n", "gram", "place", F.explode(shifts).alias("by"))
-        .select("word", "n", "gram", (length + F.col("by.length")).alias("length"), (F.col("place") + F.col("by.place")).alias("place"))
-    )
-    asked = grams.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "gram", length.alias("length"), "place")
-    met = asking.join(asked, ["gram", "length", "place"]).where(F.levenshtein("word", "near", 1) == 1)
+    asking = _sides(grams.where("pivot"), (-1, 0, 1))
+    asked = _sides(grams, (0,)).withColumnsRenamed({"word": "near", "n": "near_n", "letters": "near_letters"})
+    # Comparing the sets of letters is far cheaper than comparing the words.
+    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2
+    met = asking.join(asked, ["start", "part", "length"]).where(alike & (F.levenshtein("word", "near", 1) == 1))
     found = met.select("word", "n", "near", "near_n")
     return found.union(found.select("near", "near_n", "word", "n")).distinct()
 
