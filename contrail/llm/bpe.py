@@ -2,7 +2,8 @@
 
 A task splits its texts into words, encodes each distinct word once, and spreads the ids back over the texts.
 Distinct words are encoded together: words of similar length form the padded rows of a matrix of ids, and in each
-round every row merges its leftmost pair of lowest rank. Finished rows leave the matrix.
+round every row merges its leftmost pair of lowest rank. Finished rows leave the matrix. Very long words, which would
+take a round for each letter, merge the same pairs from a queue.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import base64
 import json
 from collections.abc import Iterator
 from functools import cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -127,8 +129,13 @@ class Encoder:
         begins = np.cumsum(sizes) - sizes
         counts = np.zeros(len(words), np.int64)
         done_rows, done_ids = [], []
+        for row in np.flatnonzero(sizes > LONG_WORD):
+            ids = self._merge_long(words[row])
+            counts[row] = len(ids)
+            done_rows.append(np.array([row]))
+            done_ids.append(np.array(ids, np.int32))
         width = 1
-        while width // 2 < sizes.max(initial=0):
+        while width // 2 < min(sizes.max(initial=0), LONG_WORD):
             bucket = np.flatnonzero((sizes > width // 2) & (sizes <= width))
             step = max(1, CELLS // width)
             for low in range(0, len(bucket), step):
@@ -145,6 +152,32 @@ class Encoder:
         starts[order] = np.cumsum(lengths) - lengths
         return take_ragged(np.concatenate(done_ids), starts, counts), counts
 
+    def _merge_long(self, word: bytes) -> list[int]:
+        """Ids of one word; the pair of lowest rank comes first from the queue, and of equal ones the leftmost."""
+        size, rank_of = len(word), self.ranks.get
+        after, before = list(range(1, size + 1)), list(range(-1, size))  # neighbours of the part at each place
+        queue = [(rank, at) for at in range(size - 1) if (rank := rank_of(word[at : at + 2])) is not None]
+        heapify(queue)
+        while queue:
+            rank, at = heappop(queue)
+            second = after[at]
+            # A part that has been merged in the meantime, or whose neighbour has, stands for another pair.
+            if not 0 < second < size or rank_of(word[at : after[second]]) != rank:
+                continue
+            end = after[at] = after[second]
+            after[second] = 0
+            if end < size:
+                before[end] = at
+                if (rank := rank_of(word[at : after[end]])) is not None:
+                    heappush(queue, (rank, at))
+            if at and (rank := rank_of(word[before[at] : end])) is not None:
+                heappush(queue, (rank, before[at]))
+        ids, at = [], 0
+        while at < size:
+            ids.append(self.ranks[word[at : after[at]]])
+            at = after[at]
+        return ids
+
     def _merge(self, data, begins, sizes, rows, width) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Merge the words ``rows`` as one matrix; yields finished rows with their ids and lengths."""
         columns = np.arange(width)
@@ -236,6 +269,8 @@ class Encoder:
         return np.concatenate(parts), np.diff(end_bytes, prepend=0)
 
 
+# Bytes of the longest word that is merged in a matrix (a power of two).
+LONG_WORD = 512
 # Ids in one matrix; about 40 bytes of working memory each.
 CELLS = 1_000_000
 # Ids decoded at once; about 80 bytes of working memory each.

@@ -57,29 +57,29 @@ def code_points(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
     return joined, codes, stops
 
 
-@cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number and of its inverse modulo 2**64."""
-    base = 0x9E3779B97F4A7C15
-    both = []
-    for factor in (base, pow(base, -1, 1 << 64)):
-        values = np.full(size, factor, np.uint64)
-        values[0] = 1
-        both.append(np.multiply.accumulate(values))
-    return both[0], both[1]
+def _scatter(values: np.ndarray) -> np.ndarray:
+    """Turn each number into one that looks random (the last steps of SplitMix64), in place."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> np.uint64(shift)
+        values *= np.uint64(factor)
+    values ^= values >> np.uint64(31)
+    return values
 
 
 def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of characters; equal spans have equal hashes wherever they stand."""
-    powers, inverse = _powers(1 << max(12, int(len(codes)).bit_length()))
-    mixed = codes.astype(np.uint64) + np.uint64(1)
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> np.uint64(29)
-    mixed *= powers[: len(codes)]
+    """A 64-bit hash of each span of characters; equal spans have equal hashes wherever they stand.
+
+    Spans are in order and don't overlap. Each character adds a number drawn from itself and its place in the span, so
+    no pattern of letters makes hashes collide more often than chance.
+    """
+    first = np.zeros(len(codes), np.int64)
+    first[starts] = starts
+    mixed = (np.arange(1, len(codes) + 1) - np.maximum.accumulate(first, out=first)).astype(np.uint64)
+    mixed <<= np.uint64(21)
+    mixed |= codes
     sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(mixed, out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * inverse[starts]
-    return hashes ^ (hashes >> np.uint64(32))
+    np.cumsum(_scatter(mixed), out=sums[1:])
+    return _scatter(sums[ends] - sums[starts])
 
 
 def take_ragged(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

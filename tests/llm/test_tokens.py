@@ -51,6 +51,22 @@ def test_encoding_equals_the_public_library(public, texts):
     assert data.tobytes() == "".join(texts).encode() and sizes.tolist() == [len(t.encode()) for t in texts]
 
 
+def test_words_whose_letters_follow_a_doubling_pattern(public):
+    word = "a"
+    while len(word) < 2048:
+        word += word.translate({97: "b", 98: "a"})
+    swapped = word.translate({97: "b", 98: "a"})
+    ids, counts = bpe.encoder(vocabulary()).encode([f"{word} {swapped}"])
+    assert ids.tolist() == public.encode_ordinary(f"{word} {swapped}")
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.text(st.sampled_from("abenst"), min_size=513, max_size=700), st.integers(1, 150))
+def test_long_words_equal_the_public_library(public, word, times):
+    ids, _ = bpe.encoder(vocabulary()).encode([word * times])
+    assert ids.tolist() == public.encode_ordinary(word * times)
+
+
 def test_columns_of_ids_and_bytes(spark, odd, public):
     ids = odd.select("text", bpe.encode_texts(vocabulary())("text").alias("ids"))
     rows = ids.withColumn("data", bpe.decode_ids(vocabulary())("ids")).collect()
