@@ -11,7 +11,7 @@ points, and ends are exclusive.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassifier
@@ -43,22 +43,48 @@ CONTEXT = 24
 SPANS = "array<struct<kind:string,start:int,end:int,text:string>>"
 
 
+# Matches whose places are worked out together; growing one array by every match would take the square of their number.
+BLOCK = 128
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, even where functions within ``body`` use it for each element."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _in_blocks(values: Column) -> Column:
+    firsts = F.sequence(F.lit(1), F.size(values), F.lit(BLOCK))
+    return F.transform(firsts, lambda first: F.slice(values, first, F.lit(BLOCK)))
+
+
 def find_spans(text: Column, kind: str, pattern: str) -> Column:
     """All matches of a pattern, leftmost first and not overlapping, as ``kind``, ``start``, ``end`` and ``text``."""
     steps = F.zip_with(
         F.split(text, pattern, -1),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")),
+        lambda gap, match: F.struct(
+            F.length(gap).alias("gap"), F.coalesce(F.length(match), F.lit(0)).alias("length"), match.alias("match")
+        ),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
     def step(seen: Column, x: Column) -> Column:
         begin = seen["at"] + x["gap"]
-        end = begin + F.coalesce(F.length(x["match"]), F.lit(0))
+        end = begin + x["length"]
         span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), x["match"].alias("text"))
         return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span)).cast(SPANS).alias("spans"))
 
-    found = F.aggregate(steps, start, step, lambda seen: seen["spans"])
+    def placed(blocks: Column, sizes: Column) -> Column:
+        def spans(block: Column, number: Column) -> Column:
+            before = F.aggregate(F.slice(sizes, F.lit(1), number), F.lit(0), lambda a, b: a + b)
+            start = F.struct(before.alias("at"), F.array().cast(SPANS).alias("spans"))
+            return F.aggregate(block, start, step, lambda seen: seen["spans"])
+
+        return F.flatten(F.transform(blocks, spans))
+
+    def size(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda at, x: at + x["gap"] + x["length"])
+
+    found = _let(_let(steps, _in_blocks), lambda blocks: _let(F.transform(blocks, size), lambda s: placed(blocks, s)))
     found = F.filter(found, lambda span: span["text"].isNotNull())
     return F.when(text.rlike(NEEDED[kind]), found).otherwise(F.array().cast(SPANS))
 
@@ -184,10 +210,11 @@ def fit(docs: DataFrame, text: str = "text", max_documents: int = 20_000, least_
     above which ``least_precision`` of the proposals in all texts kept out of training are positive; a kind for which
     no score reaches that adds no spans. Without both positive and negative examples nothing is added.
     """
-    share = max_documents / max(1, docs.count())
+    share = min(1.0, max_documents / max(1, docs.count()))
     texts = docs.select(F.col(text).alias("text"))
-    key = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    trained = (key < int(min(1.0, share) * 1_000_000)) & (key % 4 != 0)
+    # The whole hash is compared, so the sample keeps its size however many texts there are.
+    sampled = F.shiftrightunsigned(F.xxhash64("text"), 1) / F.lit(2.0**63) <= share
+    trained = sampled & (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(4)) != 0)
     training = _examples(texts.where(trained)).withColumn("vector", array_to_vector("features")).cache()
     try:
         if training.select("label").distinct().count() < 2:
@@ -231,24 +258,32 @@ def added_spans(model: SpanModel, text: Column, certain: Column) -> Column:
 
 def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; overlapping spans are replaced together."""
-    parts = F.aggregate(
-        F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"]))),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
-        lambda seen, s: F.struct(
-            F.greatest(seen["at"], s["end"]).alias("at"),
-            F.when(
-                s["start"] >= seen["at"],
-                F.concat(
-                    seen["parts"],
-                    F.array(
-                        F.substr(text, seen["at"] + 1, s["start"] - seen["at"]),
-                        F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")),
-                    ),
-                ),
-            )
-            .otherwise(seen["parts"])
-            .alias("parts"),
-        ),
-        lambda seen: F.concat(F.array_join(seen["parts"], ""), F.substr(text, seen["at"] + 1, F.lit(2**31 - 1))),
-    )
-    return F.when(F.size(spans) > 0, parts).otherwise(text)
+    order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+
+    def masked(block: Column, at: Column, part: Column) -> Column:
+        """``part``, which begins at ``at``, with the spans of one block replaced."""
+
+        def step(seen: Column, s: Column) -> Column:
+            gap = F.substr(part, seen["at"] - at + 1, s["start"] - seen["at"])
+            mark = F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
+            parts = F.when(s["start"] >= seen["at"], F.concat(seen["parts"], F.array(gap, mark))).otherwise(seen["parts"])
+            return F.struct(F.greatest(seen["at"], s["end"]).alias("at"), parts.alias("parts"))
+
+        start = F.struct(at.alias("at"), F.array().cast("array<string>").alias("parts"))
+        return F.aggregate(block, start, step, lambda seen: F.array_join(seen["parts"], ""))
+
+    def joined(blocks: Column, ends: Column) -> Column:
+        # Each block takes its part of the text once; finding a place in a text takes as long as the text before it.
+        def replaced(block: Column, number: Column) -> Column:
+            at = F.coalesce(F.array_max(F.slice(ends, F.lit(1), number)), F.lit(0))
+            length = F.greatest(F.get(ends, number) - at, F.lit(0))
+            return _let(at, lambda at: _let(F.substr(text, at + 1, length), lambda part: masked(block, at, part)))
+
+        rest = F.substr(text, F.array_max(ends) + 1, F.lit(2**31 - 1))
+        return F.concat(F.array_join(F.transform(blocks, replaced), ""), rest)
+
+    def ends(blocks: Column) -> Column:
+        return F.transform(blocks, lambda block: F.array_max(F.transform(block, lambda s: s["end"])))
+
+    whole = _let(_let(order, _in_blocks), lambda blocks: _let(ends(blocks), lambda e: joined(blocks, e)))
+    return F.when(F.size(spans) > 0, whole).otherwise(text)

@@ -55,6 +55,14 @@ def test_certain_spans_and_masks(spark):
     assert docs.limit(0).select(pii.certain_spans(F.col("text"))).collect() == []
 
 
+def test_a_text_with_very_many_spans(spark):
+    text = " ".join(f"é a{i}@ex{i}.com" for i in range(20_000))
+    df = spark.createDataFrame([(text,)], "text string").withColumn("spans", pii.certain_spans(F.col("text")))
+    row = df.select("spans", pii.redact(F.col("text"), F.col("spans")).alias("masked")).first()
+    assert [(s["kind"], s["start"], s["end"]) for s in row.spans] == plain_spans(text)
+    assert row.masked == " ".join(["é [EMAIL]"] * 20_000)
+
+
 def test_model_adds_spans_of_the_same_form(spark):
     phones = [f"please call +{i % 9 + 1} ({200 + i}) 555-{1000 + i} today" for i in range(300)]
     others = [f"lot 00{i % 10} {i % 7}/{i % 12}/{2000 + i % 20} shelf" for i in range(300)]
