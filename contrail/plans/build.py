@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import staging
+from contrail.operators.activity import daily_sketches
+from contrail.operators.activity import rolling_active_users as activity_windows
+from contrail.operators.history import gazetteer_coverage
 from contrail.operators.incremental import finish_merge, increment, merge_into_partitioned_table
 from contrail.operators import specs as model_specs
 from contrail.operators.kpis import KPIS, kpi_figures, kpi_table, long_figures
 from contrail.operators.mart import ORDER_MART_COLUMNS, order_mart
-from contrail.operators.metrics import StarTables
+from contrail.operators.metrics import StarTables, reduced_fact
+from contrail.operators.places import match_names
 from contrail.operators.star import (
     DIM_AEROPLANE_COLUMNS,
     DIM_CUSTOMER_COLUMNS,
@@ -38,6 +42,7 @@ FACT_PARTITION = "order_month"
 FACT_CLUSTER = ("order_date", "customer_key")
 MART_CLUSTER = ("order_date", "order_id")
 KPI_DATABASE = "kpi"
+ACTIVITY = "daily_activity"
 
 
 def store_fact(fact: DataFrame, name: str = "fct_orders", database: str = DEFAULT_DATABASE) -> DataFrame:
@@ -183,6 +188,29 @@ def build_order_mart(spark: SparkSession, root: str) -> DataFrame:
     return store_mart(order_mart(Feeds.load(spark, root)))
 
 
+def match_unknown_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Find and store the gazetteer city that each unplaced trip city most likely means."""
+    feeds = Feeds.load(spark, root)
+    unplaced = gazetteer_coverage(feeds.trips, feeds.gazetteer)
+    matches = match_names(unplaced, feeds.gazetteer)
+    return publish_table(matches, "city_matches")
+
+
+def add_activity(spark: SparkSession, orders: DataFrame, star: Star, database: str = DEFAULT_DATABASE) -> None:
+    """Add the activity of newly landed ``orders`` to the stored daily summaries; earlier orders aren't read."""
+    activity = fct_orders(staging.stage_order(orders), star.dim_trip, star.dim_customer)
+    daily_sketches(activity).write.insertInto(f"{database}.{ACTIVITY}")
+
+
+def rolling_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Store a small summary of each day's ordering customers, and read the active users of 1, 7 and 30 days from them."""
+    use_utc(spark)
+    s = Star.load(spark, root)
+    tables = StarTables(None, dim_trip=s.dim_trip, dim_customer=s.dim_customer, stage_order=s.stage_order)
+    activity = reduced_fact(tables, [], keep_order_id=False, keep_trip_key=False, keep_order_date=True)
+    return activity_windows(publish_table(daily_sketches(activity), ACTIVITY))
+
+
 def publish_kpi_tables(spark: SparkSession, root: str) -> DataFrame:
     """Replace the ten KPI tables in one pass over the orders, and return every figure in one long table."""
     use_utc(spark)

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import graph, history, intervals
+from contrail.operators import graph, history, intervals, journeys
 from contrail.operators import metrics as M
+from contrail.operators.mart import newest_row
+from contrail.operators.staging import stage_trip
 from contrail.operators.star import Star
 from contrail.session import use_utc
 
@@ -213,6 +215,16 @@ def hub_reachability_hops(spark: SparkSession, root: str) -> DataFrame:
     return graph.hub_reachability_hops(_star(spark, root).feeds.trips)
 
 
+def earliest_arrivals(spark: SparkSession, root: str, first: str = "2024-01-01", last: str = "2025-12-01") -> DataFrame:
+    """How soon someone at the busiest departure city can be in every other city, from the start of each month on."""
+    s = _star(spark, root)
+    months = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH")))
+    hub = graph.busiest_origin(s.feeds.trips)
+    starts = spark.range(1).select(months.cast("timestamp").alias("ready_at"), F.lit(hub).cast("string").alias("city"))
+    trips = stage_trip(newest_row(s.feeds.trips, "trip_id"))
+    return journeys.earliest_arrivals(trips, starts.where(F.col("city").isNotNull()))
+
+
 def plane_overlapping_trips(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of trips flown by the same plane whose flight times overlap."""
     return intervals.plane_overlapping_trips(_star(spark, root).stage_trip)

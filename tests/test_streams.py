@@ -100,6 +100,10 @@ def test_stream_hourly_loads_restart(spark, scratch, landing):
     run_twice_and_replay(spark, scratch, landing, streams.stream_hourly_order_loads, "stream_hourly_order_loads")
 
 
+def test_stream_load_sessions_restart_and_replay(spark, scratch, landing):
+    run_twice_and_replay(spark, scratch, landing, streams.stream_load_sessions, "stream_load_sessions")
+
+
 def test_first_batch_without_usable_rows(spark, scratch, landing):
     """Nothing to store at first, then good orders; each run has another number of shuffle partitions."""
     table = pq.read_table(os.path.join(scale_dir(SCALE), "order_feed.parquet")).slice(0, 40)
