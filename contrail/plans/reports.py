@@ -218,9 +218,9 @@ def hub_reachability_hops(spark: SparkSession, root: str) -> DataFrame:
 def earliest_arrivals(spark: SparkSession, root: str, first: str = "2024-01-01", last: str = "2025-12-01") -> DataFrame:
     """How soon someone at the busiest departure city can be in every other city, from the start of each month on."""
     s = _star(spark, root)
-    months = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH")))
+    months = F.explode(F.sequence(*(F.lit(day).cast("timestamp") for day in (first, last)), F.expr("INTERVAL 1 MONTH")))
     hub = graph.busiest_origin(s.feeds.trips)
-    starts = spark.range(1).select(months.cast("timestamp").alias("ready_at"), F.lit(hub).cast("string").alias("city"))
+    starts = spark.range(1).select(months.alias("ready_at"), F.lit(hub).cast("string").alias("city"))
     trips = stage_trip(newest_row(s.feeds.trips, "trip_id"))
     return journeys.earliest_arrivals(trips, starts.where(F.col("city").isNotNull()))
 

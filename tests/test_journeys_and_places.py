@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from contrail.operators.activity import active_users, daily_sketches, rolling_active_users
 from contrail.operators.journeys import earliest_arrivals
 from contrail.operators.places import match_names
-from contrail.plans import build
 from contrail.operators.star import Star
+from contrail.plans import build, reports
 from tests.conftest import scale_dir
 
 START = datetime(2024, 1, 1)
@@ -40,6 +40,13 @@ def test_earliest_arrivals_equal_brute_force(spark):
     assert got == want
 
 
+def test_later_starts_never_arrive_earlier(spark):
+    arrivals = reports.earliest_arrivals(spark, scale_dir("sf0.001"))
+    rows = sorted((r.city, r.ready_at, r.arrival) for r in arrivals.collect())
+    assert len({ready for _, ready, _ in rows}) == 24 == sum(ready == arrival for _, ready, arrival in rows)
+    assert all(a[2] <= b[2] for a, b in zip(rows, rows[1:]) if a[0] == b[0])
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
