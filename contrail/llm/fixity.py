@@ -44,7 +44,8 @@ def build_tree(records: DataFrame, position: str, levels: int) -> list[DataFrame
 def audit(original: DataFrame, replica: DataFrame, position: str) -> DataFrame:
     """Positions at which the replica differs, each with ``damage``: changed, missing or added.
 
-    Both tables need the same columns. Equal archives, or two without rows, give no rows.
+    Both tables need the same columns. Equal archives, or two without rows, give no rows. Records without a position
+    show under negative numbers made from their digests, so a changed one counts as missing and added.
     """
     highest = max(t.agg(F.max(F.abs(F.col(position).cast("long")))).first()[0] or 0 for t in (original, replica))
     levels = -(-max(highest, 1).bit_length() // RANGE_BITS)

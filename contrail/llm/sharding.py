@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 
 from contrail.llm.tables import stored
 
-# Bits by which one pass over the sizes can deepen the directory.
+# Bits by which one pass over the sizes deepens the directory at most, and the sums that it may bring to the driver.
 PASS_BITS = 12
+PASS_SUMS = 1 << 20
 ALL_BITS = 60
 
 
 def directory(sized: DataFrame, limit: int) -> list[tuple[str, int]]:
     """The shards' bits and sizes, in order, for rows of ``hash`` (60 bits) and ``bytes``.
 
-    The driver holds one entry for each shard, and in each pass up to 4096 sums for each shard still over the limit.
+    The driver holds one entry for each shard, and in each pass up to ``PASS_SUMS`` sums, or two for each shard still
+    over the limit.
     Rows with equal hashes can't be told apart; if they exceed the limit together, their shard does too.
     """
     done: list[tuple[str, int]] = []
@@ -35,18 +37,20 @@ def directory(sized: DataFrame, limit: int) -> list[tuple[str, int]]:
             prefix == F.col("bits"),
             "left_semi",
         )
-        depth += PASS_BITS
+        first = depth == 0
+        step = min(PASS_BITS, max(1, (PASS_SUMS // len(open_)).bit_length() - 1), ALL_BITS - depth)
+        depth += step
         cells = rows.groupBy(F.shiftright("hash", ALL_BITS - depth).alias("cell")).agg(F.sum("bytes")).collect()
         sums = {f"{cell:0{depth}b}": size for cell, size in cells}
         levels = [sums]
-        for _ in range(PASS_BITS):
+        for _ in range(step):
             wider: dict[str, int] = {}
             for bits, size in levels[-1].items():
                 wider[bits[:-1]] = wider.get(bits[:-1], 0) + size
             levels.append(wider)
         reached = open_
-        for level in reversed(levels[:-1] if depth > PASS_BITS else levels):
-            if depth == PASS_BITS and level is levels[-1]:
+        for level in reversed(levels if first else levels[:-1]):
+            if first and level is levels[-1]:
                 children = [""]
             else:
                 children = [bits + digit for bits in reached for digit in "01"]
@@ -80,7 +84,8 @@ def assign_shards(rows: DataFrame, key: str, size: str, limit: int) -> DataFrame
         at = pa.array(np.searchsorted(firsts, hashes.to_numpy(zero_copy_only=False), "right") - 1)
         return pa.StructArray.from_arrays([names.take(at), sizes.take(at)], ["shard", "shard_bytes"])
 
-    return rows.withColumn("_found", find(hashed)).select(*rows.columns, "_found.shard", "_found.shard_bytes")
+    found = rows.select(F.struct(*rows.columns).alias("row"), find(hashed).alias("found"))
+    return found.select("row.*", "found.shard", "found.shard_bytes")
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

@@ -79,14 +79,14 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", max_distance: int = 2)
 
     Returns the rows of ``docs`` with ``group_key`` (equal within a group, different between groups) and
     ``component_id`` (the smallest id in the group; null if all ids there are null). Columns of these names in
-    ``docs`` are replaced. Repeated rows stay, in one group; a table without rows gives none. ``docs`` is read
-    twice, so store it first if it is costly.
+    ``docs`` are replaced. Repeated rows stay, in one group; a row without a fingerprint stays without a group; a
+    table without rows gives none. ``docs`` is read twice, so store it first if it is costly.
     """
     docs = docs.drop("group_key", "component_id")
-    distinct = stored(docs.groupBy("fingerprint").agg(F.min(id).alias("first_id")))
+    distinct = stored(docs.where(F.col("fingerprint").isNotNull()).groupBy("fingerprint").agg(F.min(id).alias("first_id")))
     groups = connected_components(stored(close_links(distinct, max_distance)))
     rooted = distinct.join(groups, distinct["fingerprint"] == groups["vertex"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group_key")
     )
     firsts = rooted.groupBy("group_key").agg(F.min("first_id").alias("component_id"))
-    return docs.join(rooted.drop("first_id").join(firsts, "group_key"), "fingerprint")
+    return docs.join(rooted.drop("first_id").join(firsts, "group_key"), "fingerprint", "left")

@@ -73,7 +73,7 @@ def test_rare_toxic_words_count_in_a_large_corpus(spark):
     words = toxicity.word_differences(spark.createDataFrame(contexts, "word long, toxic long, all long"))
     model = toxicity.ToxicityModel(words, toxicity.word_slots(words))
     docs = spark.createDataFrame([(1, "kasel Grubble"), (1, "kasel"), (None, "grubble"), (None, "grubble")], "id int, text string")
-    scores = {(r["id"], r["text"]): r["raw"] for r in toxicity.raw_scores(model, docs).collect()}
+    scores = {(r["row"]["id"], r["row"]["text"]): r["raw"] for r in toxicity.raw_scores(model, docs).collect()}
     whole = scores[None, "grubble"]
     assert whole > 1 and scores == {(1, "kasel Grubble"): whole / 2, (1, "kasel"): 0, (None, "grubble"): whole}
 
@@ -92,6 +92,21 @@ def test_likeness_counts_shared_passages():
         assert (found["left_fingerprint"] == found["right_fingerprint"]) == (a == b)
 
 
+def test_directory_with_few_sums_at_once(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "PASS_SUMS", 8)
+    table = spark.createDataFrame([(i, 10) for i in range(2000)], "found long, size long")
+    got = sharding.assign_shards(table, "found", "size", 300).toPandas()
+    assert (got.groupby("shard")["size"].sum() <= 300).all() and sorted(got.found) == list(range(2000))
+    prefixes = sorted(set(got.shard))
+    assert not any(b.startswith(a) for a, b in zip(prefixes, prefixes[1:]))
+
+
+def test_rows_without_a_fingerprint_stay(spark):
+    table = spark.createDataFrame([(1, 5), (2, 5), (3, None)], "doc_id int, fingerprint long")
+    got = {r.doc_id: r.component_id for r in simhash.near_duplicates(table).collect()}
+    assert got == {1: 1, 2: 1, 3: None}
+
+
 def test_shards_stay_within_the_limit(spark):
     rows = [(i % 400 if i % 3 else 7, 10 + i % 50, i) for i in range(3000)] + [(None, None, 1), (5, 5000, 2)]
     table = spark.createDataFrame(rows, "key long, size long, shard long")  # a third of the rows share key 7

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -21,6 +23,10 @@ def test_stages_keep_clean_documents(spark, tmp_path):
         [(i, t, "en", "src", len(t or "")) for i, t in enumerate(texts)],
         "doc_id long, text string, lang string, source string, n_chars long",
     )
+    # Names that the stages and operators use themselves, and a column that can't be compared.
+    extra = ["row", "raw", "toxicity", "_key", "fingerprint", "group_key", "certain", "added", "masked"]
+    docs = docs.select("*", *(F.concat(F.lit(name), "doc_id").alias(name) for name in extra), F.create_map("doc_id", "lang").alias("map"))
+    columns = docs.columns
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     labels = [(i, 1, int(i < 60)) for i in range(0, 200, 2)]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
@@ -28,7 +34,8 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     kept = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, str(tmp_path))
-        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+        assert docs.columns == columns
+        assert all(r[x] == f"{x}{r['doc_id']}" for r in docs.collect() for x in extra)
         kept[name] = {r["doc_id"]: r for r in docs.collect()}
     assert set(kept["toxicity"]) == set(range(60, 206))
     assert set(range(60, 200)) <= set(kept["near_copies"]) and 200 not in kept["near_copies"]
