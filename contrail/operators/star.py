@@ -5,11 +5,9 @@ keep every driving row; a driving row pairs with every matching dimension
 row, so repeated dimension rows multiply, exactly as SQL does.  Keys are MD5
 hashes of natural keys (``contrail.functions.keys``).
 
-Join strategy: the model lookup and the gazetteer are fixed lookups, broadcast
-after a bounded count proves them small (``bounded_broadcast``); customers,
-trips and planes grow with the data, so their joins are shuffled and adaptive
-execution switches to a broadcast only when the measured side is small, and
-splits skewed partitions (one travel agency books a tenth of all seats).
+Join strategy: all joins are planned as shuffles.  Adaptive execution switches
+to a broadcast only when the measured side is small, and splits skewed
+partitions (one travel agency books a tenth of all seats).
 """
 
 from __future__ import annotations
@@ -106,11 +104,7 @@ def dim_customer(customers: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def dim_aeroplane(planes: DataFrame, specs: DataFrame) -> DataFrame:
-    """Staged planes with model specs matched on maker and model, keyed and banded.
-
-    ``specs_checked`` says the caller has already decided how to join the
-    lookup (see ``bounded_broadcast``); otherwise it is decided here.
-    """
+    """Staged planes with model specs matched on maker and model, keyed and banded."""
     s = specs.select(
         F.col("manufacturer").alias("_spec_maker"),
         F.col("airplane_model").alias("_spec_model"),
