@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import staging
 from contrail.operators.activity import daily_sketches
 from contrail.operators.activity import rolling_active_users as activity_windows
+from contrail.operators.anonymise import anonymise
 from contrail.operators.history import gazetteer_coverage
 from contrail.operators.incremental import finish_merge, increment, merge_into_partitioned_table
 from contrail.operators import specs as model_specs
 from contrail.operators.kpis import KPIS, kpi_figures, kpi_table, long_figures
-from contrail.operators.mart import ORDER_MART_COLUMNS, order_mart
+from contrail.operators.mart import ORDER_MART_COLUMNS, last_load, mart_changes, order_mart
 from contrail.operators.metrics import StarTables, reduced_fact
 from contrail.operators.places import match_names
 from contrail.operators.star import (
@@ -36,13 +39,21 @@ from contrail.sources.catalog import (
     register_source,
     write_clustered,
 )
-from contrail.sources.feeds import SCHEMAS, Feeds, feed_path
+from contrail.sources.feeds import LOADED_FEEDS, SCHEMAS, Feeds, feed_path
 
 FACT_PARTITION = "order_month"
 FACT_CLUSTER = ("order_date", "customer_key")
 MART_CLUSTER = ("order_date", "order_id")
 KPI_DATABASE = "kpi"
 ACTIVITY = "daily_activity"
+SANDBOX_DATABASE = "sandbox"
+# Personal values of the feeds, and what stands in their place in anonymised copies.
+PERSONAL = {
+    "customer_feed": {"name": "Customer {}", "email": "{}@example.com", "phone_number": "phone {}"},
+    "customer_group_feed": {"name": "Group {}", "registry_number": "registry {}"},
+}
+# Table property: the newest load time that a stored order mart has seen.
+SEEN = "contrail.loaded_until"
 
 
 def store_fact(fact: DataFrame, name: str = "fct_orders", database: str = DEFAULT_DATABASE) -> DataFrame:
@@ -185,7 +196,62 @@ def build_customer_history(spark: SparkSession, root: str) -> DataFrame:
 def build_order_mart(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the flat order table for dashboards, in which every order, trip, customer and plane counts once."""
     use_utc(spark)
-    return store_mart(order_mart(Feeds.load(spark, root)))
+    feeds = Feeds.load(spark, root)
+    seen = last_load(feeds)
+    mart = store_mart(order_mart(feeds))
+    remember_load(spark, f"{DEFAULT_DATABASE}.order_mart", seen)
+    return mart
+
+
+def remember_load(spark: SparkSession, table: str, moment: int | None) -> None:
+    """Note on a stored order mart that it has seen all rows loaded up to ``moment``."""
+    if moment is not None:
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{SEEN}' = '{moment}')")
+
+
+def refresh_order_mart(
+    spark: SparkSession, root: str, table: str = "order_mart", database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Bring a stored order mart up to date with all feeds, and return the rows that are new or changed.
+
+    Orders are worked out again only if they, their trip, plane, customer or group landed since the last refresh, and
+    only the months with a changed order are rewritten. Repeating the refresh, also after a failure, is safe: it
+    returns and changes nothing once the mart is up to date.
+    """
+    use_utc(spark)
+    feeds = Feeds.load(spark, root)
+    name = f"{database}.{table}"
+    checkpoint_dir(spark)
+    finish_merge(spark, name, FACT_PARTITION)
+    properties = {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    seen = int(properties[SEEN]) if SEEN in properties else None
+    newest = last_load(feeds)  # read first: rows that land from here on are left to the next refresh
+    changes = mart_changes(spark.table(name), feeds, seen).checkpoint()
+    if not changes.isEmpty():
+        month = F.trunc("order_date", "month")
+        rows = changes.select(*ORDER_MART_COLUMNS)
+        merge_into_partitioned_table(name, rows, "order_id", FACT_PARTITION, month, cluster_by=MART_CLUSTER)
+    remember_load(spark, name, newest)
+    return changes
+
+
+def anonymise_feeds(
+    spark: SparkSession, root: str, secret: bytes | None = None, database: str = SANDBOX_DATABASE
+) -> DataFrame:
+    """Store copies of the five business feeds for sandboxes, with every personal value replaced; returns the customers.
+
+    Rows, ids, gaps and repeats stay. Without a ``secret``, a new one is drawn and forgotten, so nobody can trace a
+    value back. Give the same one again if copies of different days must match; it is stored in no table, but Spark's
+    own logs of query plans show it, so keep those away from the sandbox.
+    """
+    use_utc(spark)
+    secret = secret or secrets.token_bytes(32)
+    feeds = Feeds.load(spark, root).by_name()
+    copies = {
+        name: publish_table(anonymise(feeds[name], PERSONAL.get(name, {}), secret), name, database=database)
+        for name in LOADED_FEEDS
+    }
+    return copies["customer_feed"]
 
 
 def match_unknown_cities(spark: SparkSession, root: str) -> DataFrame:

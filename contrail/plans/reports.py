@@ -6,15 +6,19 @@ column and join that a report does not need.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import graph, history, intervals, journeys
 from contrail.operators import metrics as M
 from contrail.operators.mart import newest_row
+from contrail.operators.restatements import monthly_restatements
 from contrail.operators.staging import stage_trip
 from contrail.operators.star import Star
 from contrail.session import use_utc
+from contrail.sources.feeds import Feeds
 
 
 def _star(spark: SparkSession, root: str) -> Star:
@@ -248,3 +252,12 @@ def stale_fact_orders(spark: SparkSession, root: str) -> DataFrame:
     """Current orders whose trip or customer changed after the order landed, so an incremental fact row is stale."""
     f = _star(spark, root).feeds
     return history.stale_fact_orders(f.orders, f.trips, f.customers)
+
+
+def restate_monthly_revenue(
+    spark: SparkSession, root: str, first: date = date(2024, 2, 1), last: date = date(2025, 7, 1)
+) -> DataFrame:
+    """Revenue per departure month as known at every month's end, and how it changed after it was first reported."""
+    use_utc(spark)
+    feeds = Feeds.load(spark, root)
+    return monthly_restatements(feeds.orders, feeds.trips, first, last)

@@ -6,9 +6,11 @@ at ``{root}/{name}.parquet`` (a file or a folder of files).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ORDER_FEED = T.StructType(
@@ -129,6 +131,18 @@ class Feeds:
             gazetteer=read_feed(spark, root, "city_gazetteer"),
         )
 
+    def loaded(self) -> list[DataFrame]:
+        """The five feeds that carry a load time."""
+        return [df for name, df in self.by_name().items() if name in LOADED_FEEDS]
+
+    def loaded_before(self, moment: datetime) -> "Feeds":
+        """The feeds as of a moment: without rows loaded later or without a load time; the lookups stay whole."""
+        then = {
+            name: getattr(self, name).where(F.col("_loaded_at") < F.lit(moment))
+            for name in ("orders", "trips", "customers", "groups", "planes")
+        }
+        return replace(self, **then)
+
     def by_name(self) -> dict[str, DataFrame]:
         return {
             "order_feed": self.orders,
