@@ -14,6 +14,7 @@ import base64
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -191,3 +192,61 @@ def compare(left: pa.Array, right: pa.Array) -> pa.Array:
         [pa.array(prints[0], pa.string()), pa.array(prints[1], pa.string()), pa.array(np.concatenate(likeness))],
         ["left_fingerprint", "right_fingerprint", "likeness"],
     )
+
+
+# Documents of one range of ids, which one task sorts. The ends of all ranges are held at once, so at most MOST_RANGES
+# are made: beyond RANGE_ROWS * MOST_RANGES documents, the ranges grow instead.
+RANGE_ROWS = 5_000
+MOST_RANGES = 100_000
+
+
+PLACE = T.StructType().add("range", T.IntegerType()).add("is_top", T.BooleanType())
+
+
+def _place(tops: np.ndarray):
+    """The range that an id is in, given the greatest id of each range, and whether it is that id.
+
+    Null ids are in range 0; without any tops, everything is there and is a top.
+    """
+
+    @F.arrow_udf(PLACE)
+    def place(ids: pa.Array) -> pa.Array:
+        known = ids.fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
+        ranges = np.searchsorted(tops, known)
+        is_top = np.append(tops, 0)[ranges] == known if len(tops) else np.ones(len(known), bool)
+        return pa.StructArray.from_arrays([pa.array(ranges.astype(np.int32)), pa.array(is_top)], ["range", "is_top"])
+
+    return place
+
+
+def _range_tops(ids: DataFrame, range_rows: int) -> np.ndarray:
+    """The greatest ids of ranges that hold about ``range_rows`` ids each, ascending."""
+    parts = min(max(1, ids.count() // range_rows), MOST_RANGES)
+    cuts = ids.approxQuantile("id", [i / parts for i in range(1, parts)], max(0.1 / parts, 1e-6)) if parts > 1 else []
+    # Cuts are rounded to doubles; the ids that end the ranges are exact.
+    rough = _place(np.unique(np.array(cuts, np.float64)))("id")["range"]
+    tops = ids.where("id IS NOT NULL").groupBy(rough.alias("range")).agg(F.max("id").alias("top")).collect()
+    return np.sort(np.array([r.top for r in tops], np.int64))
+
+
+def with_next_text(docs: DataFrame, id: str = "doc_id", text: str = "text", range_rows: int = RANGE_ROWS) -> DataFrame:
+    """Each document's id and text, with the text of the document with the next smaller id as ``next_text``.
+
+    The documents form a ring: the one with the smallest id is followed by the one with the greatest. Null texts are
+    empty. Rows with equal ids follow each other in order of their texts, and rows without an id come after the
+    smallest id. Ids are integers; other columns are left out.
+
+    Texts are shuffled once, by ranges of ids. The greatest id of a range also goes to the range above it, where it
+    follows the last document, so no task needs more than its own range.
+    """
+    docs = docs.select(F.col(id).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+    tops = _range_tops(docs.select("id"), range_rows)
+    placed = docs.withColumn("at", _place(tops)("id"))
+    home = F.struct(F.col("at.range").alias("range"), F.lit(False).alias("is_copy"))
+    above = F.when(F.col("at.range") < len(tops) - 1, F.col("at.range") + 1).otherwise(0)
+    guest = F.struct(above.alias("range"), F.lit(True).alias("is_copy"))
+    stays = F.when(F.col("at.is_top"), F.array(home, guest)).otherwise(F.array(home))
+    dealt = placed.select("id", "text", F.explode(stays).alias("to")).select("id", "text", "to.*")
+    in_order = Window.partitionBy("range").orderBy("is_copy", F.col("id").desc_nulls_last(), "text")
+    paired = dealt.withColumn("next_text", F.lead("text").over(in_order)).where(~F.col("is_copy"))
+    return paired.select(F.col("id").alias(id), F.col("text").alias(text), "next_text")

@@ -152,3 +152,19 @@ def test_nearest_vectors_against_brute_force(spark, monkeypatch):
         assert found.score.tolist() == scores[found.id].tolist()
     assert hits / 750 >= 0.9
     assert neighbours.nearest(table.limit(0), table.limit(0), "id", "vector").count() == 0
+
+
+@pytest.mark.parametrize("range_rows", [3, 1_000])
+def test_next_texts_form_a_ring(spark, range_rows):
+    big = 2**60  # such ids differ by less than doubles can tell
+    ids = [*range(0, 40, 3), *range(big, big + 9), -5, -(2**63), 2**63 - 1]
+    rows = [(i, f"text {i}", "kept out") for i in ids]
+    rows += [(6, "a copy of id 6", ""), (None, "no id", ""), (big, None, "")]
+    for table in (rows, rows[:1], [(None, "b", ""), (None, "a", "")], []):
+        docs = spark.createDataFrame(table, "doc_id long, text string, next_text string").repartition(3)
+        got = versions.with_next_text(docs, range_rows=range_rows)
+        texts = [(i, t or "") for i, t, _ in table]
+        ring = sorted((r for r in texts if r[0] is not None), key=lambda r: (-r[0], r[1]))
+        ring += sorted(r for r in texts if r[0] is None)
+        want = [(i, t, after) for (i, t), (_, after) in zip(ring, ring[1:] + ring[:1])]
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
