@@ -141,6 +141,33 @@ def test_compacted_fact_holds_the_streamed_rows(spark, scratch, landing):
     assert sum(r["n_rows"] for r in months.collect()) == len(want)
 
 
+def test_reads_start_from_the_last_compaction(spark, scratch, landing):
+    """Between two compactions, readers open the compacted rows and newer batches only, and see what all batches say."""
+    files, root, con = land(landing), scale_dir(SCALE), duck(scale_dir(SCALE))
+    places = {n: {k: os.path.join(scratch, f"{n}-{k}") for k in ("target", "checkpoint")} for n in ("facts", "orders")}
+    facts, orders = ({**p, "source": landing} for p in places.values())
+    write(files, slice(0, 2), landing)
+    streams.compact_fct_orders(spark, root, **facts)
+    streams.stream_latest_order_status(spark, root, **orders)
+    streams.compact_order_versions(spark, orders["target"])
+    os.makedirs(f"{facts['target']}-compacted/before-999999999999-interrupted")  # without its mark of success
+    write(files, slice(2, None), landing)
+    pq.write_table(files[0][1], os.path.join(landing, "sent-again.parquet"))
+    for job, place in ((streams.stream_fct_orders, facts), (streams.stream_latest_order_status, orders)):
+        now = job(spark, root, **place)
+        opened = [f for f in now.inputFiles() if place["target"] in f]
+        assert any("-compacted/" in f for f in opened) and any("batch_id=1/" in f for f in opened)
+        assert not any("batch_id=0/" in f for f in opened)
+        if job is streams.stream_latest_order_status:
+            assert_same_rows(rows_of_spark(now), rows_of_duck(con, SQL[job.__name__]), job.__name__)
+        else:  # rows without an order id are added each time they are sent
+            known = rows_of_duck(con, f"SELECT * FROM ({SQL[job.__name__]}) WHERE order_id IS NOT NULL")
+            assert_same_rows(rows_of_spark(now.where("order_id IS NOT NULL")), known, job.__name__)
+            rows = now.count()
+    months = streams.compact_fct_orders(spark, root, **facts)
+    assert sum(r["n_rows"] for r in months.collect()) == rows
+
+
 def test_running_fact_stream_picks_up_new_files(spark, scratch, landing):
     """A stream started with a processing-time trigger folds in files as they land."""
     from contrail.operators.star import Star
