@@ -8,7 +8,7 @@ so any executor can compute them without coordination.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY_SEPARATOR = "|"
@@ -31,3 +31,19 @@ def nullable_key(col: str | Column) -> Column:
     """
     c = _col(col)
     return F.when(c.isNotNull(), surrogate_key(c))
+
+
+def pack_keys(df: DataFrame, *names: str) -> DataFrame:
+    """Hold surrogate keys as 16 bytes each while rows are shuffled; ``unpack_keys`` restores them.
+
+    The bytes sort like the keys. They stand in ``_packed_<name>``; any other value stays in its own column.
+    """
+    is_hash = {name: F.col(name).rlike("^[0-9a-f]{32}$") for name in names}
+    packed = {f"_packed_{name}": F.when(is_hash[name], F.unhex(name)) for name in names}
+    return df.withColumns(packed).withColumns({name: F.when(~is_hash[name], F.col(name)) for name in names})
+
+
+def unpack_keys(df: DataFrame, *names: str) -> DataFrame:
+    """Restore the keys that ``pack_keys`` has packed."""
+    keys = {name: F.coalesce(F.lower(F.hex(f"_packed_{name}")), F.col(name)) for name in names}
+    return df.withColumns(keys).drop(*[f"_packed_{name}" for name in names])

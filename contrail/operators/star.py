@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions import (
@@ -69,6 +69,7 @@ DIM_TRIP_COLUMNS = [
     "trip_distance_category",
 ]
 DIM_DATE_COLUMNS = ["date_day", "month"]
+FACT_KEYS = ("trip_key", "customer_key")
 FCT_ORDERS_COLUMNS = [
     "order_id",
     "trip_key",
@@ -207,20 +208,30 @@ def fct_orders(orders: DataFrame, trips: DataFrame, customers: DataFrame, keep:
     Foreign keys are looked up, not hashed in place, so an order for an
     unknown trip or customer keeps a NULL key.  No row is dropped.  ``keep``
     passes extra order columns through (used by upserts that must remember the
-    landed row).
+    landed row).  Keys that are the hash of their id don't travel through the
+    joins; they are hashed again from the id that was found.
     """
+
+    def unhashed(key: str, id: str) -> Column:
+        return F.when(F.col(key) != surrogate_key(id), F.col(key))
+
+    def found_key(id: str, unhashed: str) -> Column:
+        return F.coalesce(F.col(unhashed), nullable_key(id))
+
     t = trips.select(
         F.col("trip_id").alias("_trip_id"),
-        "trip_key",
+        unhashed("trip_key", "trip_id").alias("_trip_key"),
         order_date("start_timestamp").alias("order_date"),
     )
-    c = customers.select(F.col("customer_id").alias("_customer_id"), "customer_key")
+    c = customers.select(
+        F.col("customer_id").alias("_customer_id"), unhashed("customer_key", "customer_id").alias("_customer_key")
+    )
     with_trip = orders.join(t, orders["trip_id"] == t["_trip_id"], "left")
     joined = with_trip.join(c, with_trip["customer_id"] == c["_customer_id"], "left")
     return joined.select(
         "order_id",
-        "trip_key",
-        "customer_key",
+        found_key("_trip_id", "_trip_key").alias("trip_key"),
+        found_key("_customer_id", "_customer_key").alias("customer_key"),
         "order_date",
         "seat_no",
         "status",

@@ -24,6 +24,7 @@ from contrail.operators.star import (
     DIM_DATE_COLUMNS,
     DIM_LOCATION_COLUMNS,
     DIM_TRIP_COLUMNS,
+    FACT_KEYS,
     FCT_ORDERS_COLUMNS,
     Star,
     dim_date,
@@ -65,6 +66,7 @@ def store_fact(fact: DataFrame, name: str = "fct_orders", database: str = DEFAUL
         partition_col=FACT_PARTITION,
         partition_value=F.trunc("order_date", "month"),
         database=database,
+        keys=FACT_KEYS,
     )
     return stored.select(*FCT_ORDERS_COLUMNS)
 

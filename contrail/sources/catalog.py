@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.functions.keys import pack_keys, unpack_keys
 from contrail.session import run_id, warehouse_dir
 
 DEFAULT_DATABASE = "star"
@@ -157,14 +158,18 @@ def publish_table(
     return spark.table(f"{database}.{name}")
 
 
-def cluster_rows(df: DataFrame, partition_col: str, partition_value: Column, by: Sequence[str]) -> DataFrame:
+def cluster_rows(
+    df: DataFrame, partition_col: str, partition_value: Column, by: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
     """Order rows by partition value and ``by`` across all output files, so that filters on them can skip files.
 
     Range partitioning samples the rows first, which reads the input once more; every later read that filters by
-    these columns opens only the files whose range it needs.
+    these columns opens only the files whose range it needs.  Surrogate ``keys`` are shuffled in half their length.
     """
-    keyed = df.withColumn(partition_col, partition_value)
-    return keyed.repartitionByRange(partition_col, *by).sortWithinPartitions(partition_col, *by)
+    keyed = pack_keys(df.withColumn(partition_col, partition_value), *keys)
+    ranges = [part for c in by for part in ([f"_packed_{c}", c] if c in keys else [c])]
+    ranged = unpack_keys(keyed.repartitionByRange(partition_col, *ranges), *keys)
+    return ranged.select(*df.columns, partition_col).sortWithinPartitions(partition_col, *by)
 
 
 def write_clustered(
@@ -175,10 +180,11 @@ def write_clustered(
     partition_col: str,
     partition_value: Column,
     database: str = DEFAULT_DATABASE,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Store a table partitioned by ``partition_col`` and clustered on ``by``."""
+    """Store a table partitioned by ``partition_col`` and clustered on ``by``; for ``keys`` see ``cluster_rows``."""
     return publish_table(
-        cluster_rows(df, partition_col, partition_value, by),
+        cluster_rows(df, partition_col, partition_value, by, keys),
         name,
         database=database,
         partition_by=[partition_col],

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -10,8 +12,9 @@ from pyspark.sql import functions as F
 
 from contrail.operators import incremental, quality
 from contrail.operators.specs import flatten_model_specs
-from contrail.operators.star import dim_date, dim_location, dim_trip, fct_orders
+from contrail.operators.star import FACT_KEYS, dim_date, dim_location, dim_trip, fct_orders
 from contrail.operators.staging import normalize_columns, stage_order, stage_trip
+from contrail.sources.catalog import cluster_rows
 
 
 def test_flatten_model_specs_edge_cases(spark):
@@ -75,6 +78,21 @@ def test_fact_keeps_orphans(spark):
     assert row.trip_key is None and row.order_date is None and row.num_orders == 1
 
 
+def test_hashed_keys_stay_out_of_the_joins(spark):
+    orders = spark.createDataFrame([(1, 7, 8), (2, 9, None)], "order_id long, customer_id long, trip_id long").selectExpr(
+        "*", "'5' AS price_eur", "'1A' AS seat_no", "'Booked' AS status", "timestamp'2025-01-01' AS _loaded_at"
+    )
+    trips = spark.sql("SELECT 8L AS trip_id, md5('8') AS trip_key, timestamp'2025-02-01' AS start_timestamp")
+    customers = spark.sql("SELECT 7L AS customer_id, md5('7') AS customer_key UNION ALL SELECT 9L, 'own key'")
+    fact = fct_orders(stage_order(orders), trips, customers)
+    hashes = [hashlib.md5(id).hexdigest() for id in (b"8", b"7")]
+    clustered = cluster_rows(fact, "month", F.lit(1), ["customer_key"], FACT_KEYS)
+    for rows in (fact, clustered):
+        assert {r.order_id: [r.trip_key, r.customer_key] for r in rows.collect()} == {1: hashes, 2: [None, "own key"]}
+    joined = fact._jdf.queryExecution().optimizedPlan().children().head().output().toString()
+    assert "_customer_id#" in joined and not re.search(r"\b(trip|customer)_key#", joined)
+
+
 def test_high_water_mark_is_strict(spark):
     src = spark.createDataFrame(
         [(1, datetime(2024, 1, 1, 9)), (2, datetime(2024, 1, 1, 10)), (3, datetime(2024, 1, 1, 11)), (4, None)],
