@@ -11,11 +11,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import graph, history, intervals, journeys
+from contrail.operators import graph, history, intervals, journeys, staging
 from contrail.operators import metrics as M
 from contrail.operators.mart import newest_row
 from contrail.operators.restatements import monthly_restatements
-from contrail.operators.staging import stage_trip
 from contrail.operators.star import Star
 from contrail.session import use_utc
 from contrail.sources.feeds import Feeds
@@ -225,7 +224,7 @@ def earliest_arrivals(spark: SparkSession, root: str, first: str = "2024-01-01",
     months = F.explode(F.sequence(*(F.lit(day).cast("timestamp") for day in (first, last)), F.expr("INTERVAL 1 MONTH")))
     hub = graph.busiest_origin(s.feeds.trips)
     starts = spark.range(1).select(months.alias("ready_at"), F.lit(hub).cast("string").alias("city"))
-    trips = stage_trip(newest_row(s.feeds.trips, "trip_id"))
+    trips = staging.stage_trip(newest_row(s.feeds.trips, "trip_id"))
     return journeys.earliest_arrivals(trips, starts.where(F.col("city").isNotNull()))
 
 
