@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,70 @@ def test_rare_toxic_words_count_in_a_large_corpus(spark):
     assert whole > 1 and scores == {(1, "kasel Grubble"): whole / 2, (1, "kasel"): 0, (None, "grubble"): whole}
 
 
+def plain_models(rows: list[tuple[str, int]]):
+    """Both classes' probability of a word after another, and the vocabulary with one unknown word, by definition."""
+    texts = [(["^", "^", *text.split()], toxic) for text, toxic in rows]
+    triples = {(k, *three) for words, k in texts for three in zip(words, words[1:], words[2:])}
+    pairs = Counter((k, v, w) for k, _, v, w in triples)
+    counts = Counter((k, w) for k, _, w in pairs)
+    vocabulary = sorted({w for _, w in counts}) + ["?"]
+    less = toxicity.DISCOUNT
+
+    def level(count: list[dict], below: list[dict], share) -> list[dict]:
+        sizes, kinds = [sum(c.values()) for c in count], [sum(n > 0 for n in c.values()) for c in count]
+        if not all(sizes):
+            return below if share is None else None
+        own = [
+            {w: (max(c[w] - less, 0) + less * k * b[w]) / n for w in vocabulary}
+            for c, b, n, k in zip(count, below, sizes, kinds)
+        ]
+        kept = set()
+        for w in vocabulary:
+            n, expected = count[0][w] + count[1][w], share or sizes[1] * below[1][w] / sum(n * b[w] for n, b in zip(sizes, below))
+            far = abs(count[1][w] - n * expected) >= toxicity.LEAST_DEVIATIONS * (n * expected * (1 - expected)) ** 0.5
+            apart = np.log(own[1][w] / own[0][w]) - np.log(below[1][w] / below[0][w])
+            if n >= toxicity.LEAST_CONTEXTS and far and abs(apart) >= toxicity.LEAST_DIFFERENCE:
+                kept.add(w)
+        rest = [(1 - sum(o[w] for w in kept)) / (1 - sum(b[w] for w in kept)) for o, b in zip(own, below)]
+        return [{w: o[w] if w in kept else r * b[w] for w in vocabulary} for o, b, r in zip(own, below, rest)]
+
+    single = [{w: counts[k, w] for w in vocabulary} for k in (0, 1)]
+    total, known = sum(counts.values()), len(vocabulary) - 1
+    both = {w: single[0][w] + single[1][w] for w in vocabulary}
+    shared = {w: (max(n - less, 0) + less * known / (known + 1)) / total for w, n in both.items()}
+    words = level(single, [shared, shared], sum(single[1].values()) / total)
+    after = {v: level([{w: pairs[k, v, w] for w in vocabulary} for k in (0, 1)], words, None) for v in ["^", *vocabulary]}
+    return after, vocabulary
+
+
+def test_toxicity_follows_two_normalised_models(spark):
+    rng = random.Random(3)
+    plain = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu", "pe", "ri", "so", "tu") for b in ("rat", "sel", "tor", "vin", "dax", "bom")]
+
+    def text(toxic: bool) -> str:
+        words = [rng.choice(plain) for _ in range(60)]
+        for at in range(5, 60, 9) if toxic else ():  # stand-ins for an insult, and for one made of two harmless words
+            words[at : at + 2] = rng.choice([["grubble", words[at]], ["karat", "losel"]])
+        return " ".join(words)
+
+    rows = [(text(i % 3 == 0), int(i % 3 == 0)) for i in range(150)]
+    after, vocabulary = plain_models(rows)
+    assert all(sum(model.values()) == pytest.approx(1) for models in after.values() for model in models)
+
+    def score(text: str) -> float:
+        words = [w if w in vocabulary else "?" for w in text.split()]
+        ratios = [np.log(after[v][1][w] / after[v][0][w]) for v, w in zip(["^", *words], words)]
+        return np.mean(ratios) - np.log(after["?"][1]["?"] / after["?"][0]["?"])
+
+    words = toxicity.telling_words(spark.createDataFrame(rows, "text string, toxic int"))
+    model = toxicity.ToxicityModel(words, toxicity.word_slots(words))
+    texts = [t for t, _ in rows[:30]] + ["karat losel", "losel karat", "karat", "losel", "new grubble words", "new"]
+    scored = toxicity.raw_scores(model, spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    scores = {r["row"]["text"]: r["raw"] for r in scored}
+    assert scores == pytest.approx({t: score(t) for t in texts})
+    assert scores["karat losel"] > 0.5 > max(scores["losel karat"], scores["karat"], scores["losel"])
+
+
 def test_likeness_counts_shared_passages():
     rng = random.Random(2)
     words = ["".join(rng.choices("abcdefgh", k=rng.randrange(2, 8))) for _ in range(300)]
