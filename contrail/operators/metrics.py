@@ -426,18 +426,42 @@ def weekly_revenue_moving_average(fct_orders: DataFrame, weeks: int = 4) -> Data
     )
 
 
-def customer_lifetime_summary(fct_orders: DataFrame) -> DataFrame:
-    """Per customer: distinct orders, seats, revenue and first and last order dates."""
-    return (
-        fct_orders.where(F.col("customer_key").isNotNull())
-        .groupBy("customer_key")
-        .agg(
-            F.count_distinct("order_id").alias("orders"),
-            F.sum("num_orders").cast("bigint").alias("seats"),
-            F.sum("price_eur").cast(REVENUE_TYPE).alias("revenue"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-        )
+def customer_lifetime_summary(star: StarTables) -> DataFrame:
+    """Per customer: distinct orders, seats, revenue and first and last order dates.
+
+    Orders are summed per customer id before they meet the customers, so an account with a third of all seats is joined
+    as one row. Each order counts once per trip row of its trip id and customer row of its customer id, as in the fact.
+    """
+    from contrail.functions import order_date
+
+    day = order_date("start_timestamp")
+    trips = (
+        star.dim_trip.where(F.col("trip_id").isNotNull())
+        .groupBy("trip_id")
+        .agg(F.count(F.lit(1)).alias("_n_trip"), F.min(day).alias("_first"), F.max(day).alias("_last"))
+    )
+    orders = star.stage_order.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", "order_id", "trip_id", "price_eur"
+    )
+    # Orders without a trip id match no trip; joined, they would all meet in one task.
+    with_trip = orders.where(F.col("trip_id").isNotNull()).join(trips, "trip_id", "left")
+    every = with_trip.unionByName(orders.where(F.col("trip_id").isNull()), allowMissingColumns=True)
+    n_trip = F.coalesce("_n_trip", F.lit(1))
+    dates = [F.min("_first").alias("_first"), F.max("_last").alias("_last")]
+    per_order = every.groupBy("customer_id", "order_id").agg(
+        F.sum(n_trip).alias("_seats"), F.sum(F.col("price_eur") * n_trip).alias("_revenue"), *dates
+    )
+    per_customer = per_order.groupBy("customer_id").agg(
+        F.count("order_id").alias("orders"), F.sum("_seats").alias("_seats"), F.sum("_revenue").alias("_revenue"), *dates
+    )
+    customers = star.dim_customer.groupBy("customer_id", "customer_key").agg(F.count(F.lit(1)).alias("_n_customer"))
+    return per_customer.join(customers, "customer_id").select(
+        "customer_key",
+        "orders",
+        (F.col("_seats") * F.col("_n_customer")).cast("bigint").alias("seats"),
+        (F.col("_revenue") * F.col("_n_customer")).cast(REVENUE_TYPE).alias("revenue"),
+        F.col("_first").alias("first_order_date"),
+        F.col("_last").alias("last_order_date"),
     )
 
 

@@ -138,7 +138,7 @@ def weekly_revenue_moving_average(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_lifetime_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per customer: distinct orders, seats, revenue and first and last order dates."""
-    return M.customer_lifetime_summary(_star(spark, root).fct_orders)
+    return M.customer_lifetime_summary(_tables(spark, root))
 
 
 def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ of the slices' join with trips. The orders are made up or altered for the tests.
 from __future__ import annotations
 
 import os
+import re
 from datetime import datetime
 
 import pytest
@@ -132,3 +133,12 @@ def left_sides(plan) -> list[tuple[str, str]]:
     if plan.nodeName() == "Join" and plan.joinType().toString() == "LeftOuter":
         found.append((plan.condition().toString(), children[0].toString()))
     return found
+
+
+def test_busy_customers_are_summed_before_their_join(spark, half_without_trip):
+    rows = reports.customer_lifetime_summary(spark, half_without_trip)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner, \(customer_id.*\n[:+\- ]*Aggregate \[customer_id#\w+\]", plan)
+    with duck(half_without_trip) as con:
+        want = rows_of_duck(con, reference_sql()["customer_lifetime_summary"])
+    assert_same_rows(rows_of_spark(rows), want, "customer_lifetime_summary")
