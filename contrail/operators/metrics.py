@@ -381,22 +381,30 @@ def revenue_rollup_by_geography(star: StarTables) -> DataFrame:
     )
 
 
-def top_routes_by_revenue(fct_orders: DataFrame, stage_trip: DataFrame, n: int = 20) -> DataFrame:
+def top_routes_by_revenue(star: StarTables, stage_trip: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` city pairs with the most revenue, with seats.
 
-    Each fact row counts once per staged trip row of its trip.  Ranking is a
+    Each fact row counts once per staged trip row of its trip.  Orders only
+    learn how many rows their customer has, and are then summed per trip, so no
+    task sorts them by trip and no key text travels with them.  Ranking is a
     distributed top-k (each task keeps its best ``n``), never a global sort.
     """
-    from contrail.functions import surrogate_key
-
-    reduced = fct_orders.groupBy("trip_key").agg(
-        F.sum("price_eur").alias("_revenue"), F.sum("num_orders").cast("bigint").alias("_seats")
+    customers = star.dim_customer.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n_customer"))
+    n_customer = F.coalesce("_n_customer", F.lit(1))
+    reduced = (
+        star.stage_order.where(F.col("trip_id").isNotNull())
+        .join(customers, "customer_id", "left")
+        .groupBy("trip_id")
+        .agg(F.sum(F.col("price_eur") * n_customer).alias("_price"), F.sum(n_customer).alias("_n"))
     )
+    repeats = star.dim_trip.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_n_trip"))
     trips = stage_trip.where(F.col("origin_city").isNotNull() & F.col("destination_city").isNotNull()).select(
-        surrogate_key("trip_id").alias("_tk"), "origin_city", "destination_city"
+        "trip_id", "origin_city", "destination_city"
     )
     routes = (
-        reduced.join(trips, reduced["trip_key"] == trips["_tk"], "inner")
+        reduced.join(repeats, "trip_id")
+        .join(trips, "trip_id")
+        .withColumns({"_revenue": F.col("_price") * F.col("_n_trip"), "_seats": F.col("_n") * F.col("_n_trip")})
         .groupBy("origin_city", "destination_city")
         .agg(F.sum("_revenue").cast(REVENUE_TYPE).alias("revenue"), F.sum("_seats").cast("bigint").alias("seats"))
     )

@@ -128,7 +128,7 @@ def revenue_rollup_by_geography(spark: SparkSession, root: str) -> DataFrame:
 def top_routes_by_revenue(spark: SparkSession, root: str) -> DataFrame:
     """The twenty city pairs with the most revenue, with seats booked."""
     s = _star(spark, root)
-    return M.top_routes_by_revenue(s.fct_orders, s.stage_trip, 20)
+    return M.top_routes_by_revenue(star_tables(s), s.stage_trip, 20)
 
 
 def weekly_revenue_moving_average(spark: SparkSession, root: str) -> DataFrame:

@@ -142,3 +142,11 @@ def test_busy_customers_are_summed_before_their_join(spark, half_without_trip):
     with duck(half_without_trip) as con:
         want = rows_of_duck(con, reference_sql()["customer_lifetime_summary"])
     assert_same_rows(rows_of_spark(rows), want, "customer_lifetime_summary")
+
+
+def test_routes_are_summed_without_key_texts(spark, half_without_trip):
+    rows = reports.top_routes_by_revenue(spark, half_without_trip)
+    assert "md5(" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    with duck(half_without_trip) as con:
+        want = rows_of_duck(con, reference_sql()["top_routes_by_revenue"])
+    assert_same_rows(rows_of_spark(rows), want, "top_routes_by_revenue")
