@@ -68,6 +68,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.toxicity(alone, test).select("toxicity").distinct().count() == 1
 
 
+def test_first_words_are_summed_where_the_text_is_read(spark):
+    first, second = toxicity.words_of(["kasel grubble"])[0]  # an ordinary word, and a stand-in for an insult
+    context = int(toxicity.contexts_of(np.array([first, second]), np.array([2]))[1])
+    entries = [(context, 0.5), (int(second) << toxicity.CONTEXT_BITS | context, 2.0)]
+    words = spark.createDataFrame(entries, "key long, difference double")
+    model = toxicity.ToxicityModel(words, toxicity.word_slots(words))
+    assert np.unpackbits(model.slots).sum() == 1  # only the pair is left to the join
+    docs = spark.createDataFrame([("kasel grubble",), ("kasel lomi kasel mirat",), ("lomi",), (None,)], "text string")
+    scores = {r["row"]["text"]: r["raw"] for r in toxicity.raw_scores(model, docs).collect()}
+    assert scores == {"kasel grubble": 1.25, "kasel lomi kasel mirat": 0.25, "lomi": 0.0, None: 0.0}
+
+
 def test_rare_toxic_words_count_in_a_large_corpus(spark):
     (rare, common), _ = toxicity.words_of(["grubble kasel"])  # a stand-in for an insult, and an ordinary word
     contexts = [(int(rare), 12, 12), (int(common), 200_000, 4_000_000)]
