@@ -70,6 +70,8 @@ DIM_TRIP_COLUMNS = [
 ]
 DIM_DATE_COLUMNS = ["date_day", "month"]
 FACT_KEYS = ("trip_key", "customer_key")
+# The ids that the fact's keys were found by; ``fct_orders`` passes them through if asked to keep them.
+FACT_IDS = {"trip_key": "_trip_id", "customer_key": "_customer_id"}
 FCT_ORDERS_COLUMNS = [
     "order_id",
     "trip_key",

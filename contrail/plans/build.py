@@ -24,6 +24,7 @@ from contrail.operators.star import (
     DIM_DATE_COLUMNS,
     DIM_LOCATION_COLUMNS,
     DIM_TRIP_COLUMNS,
+    FACT_IDS,
     FACT_KEYS,
     FCT_ORDERS_COLUMNS,
     Star,
@@ -58,7 +59,11 @@ SEEN = "contrail.loaded_until"
 
 
 def store_fact(fact: DataFrame, name: str = "fct_orders", database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Store the fact partitioned by month of order date, clustered by date and customer."""
+    """Store the fact partitioned by month of order date, clustered by date and customer.
+
+    A fact that keeps the ids of ``FACT_IDS`` is shuffled without its keys; the ids are not stored.
+    """
+    ids = {key: id for key, id in FACT_IDS.items() if id in fact.columns}
     stored = write_clustered(
         fact,
         name,
@@ -67,6 +72,7 @@ def store_fact(fact: DataFrame, name: str = "fct_orders", database: str = DEFAUL
         partition_value=F.trunc("order_date", "month"),
         database=database,
         keys=FACT_KEYS,
+        ids=ids,
     )
     return stored.select(*FCT_ORDERS_COLUMNS)
 
@@ -184,7 +190,8 @@ def build_dim_date(spark: SparkSession, root: str) -> DataFrame:
 def build_fct_orders(spark: SparkSession, root: str) -> DataFrame:
     """Build the order fact in full and store it by month, clustered by date and customer."""
     use_utc(spark)
-    return store_fact(Star.load(spark, root).fct_orders)
+    s = Star.load(spark, root)
+    return store_fact(fct_orders(s.stage_order, s.dim_trip, s.dim_customer, keep=tuple(FACT_IDS.values())))
 
 
 def build_customer_history(spark: SparkSession, root: str) -> DataFrame:
@@ -306,7 +313,7 @@ def full_star_build(spark: SparkSession, root: str, database: str = DEFAULT_DATA
     locations = publish_table(s.dim_location, "dim_location", database=database)
     trips = publish_table(dim_trip(s.stage_trip, planes), "dim_trip", database=database)
     dates = publish_table(dim_date(spark), "dim_date", database=database)
-    fact = store_fact(fct_orders(s.stage_order, trips, customers), database=database)
+    fact = store_fact(fct_orders(s.stage_order, trips, customers, keep=tuple(FACT_IDS.values())), database=database)
     tables = {
         "dim_customer": customers,
         "dim_aeroplane": planes,

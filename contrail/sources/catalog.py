@@ -8,16 +8,18 @@ table in full never has to delete anything.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.functions.keys import pack_keys, unpack_keys
+from contrail.functions.keys import pack_keys, unpack_keys, unpacked_key
 from contrail.session import run_id, warehouse_dir
 
 DEFAULT_DATABASE = "star"
+# Surrogate keys are hexadecimal text, which Parquet's default compression leaves as long as it is.
+COMPRESSION = "zstd"
 
 
 def _quote(name: str) -> str:
@@ -110,7 +112,7 @@ def point_table(spark: SparkSession, name: str, path: str, database: str = DEFAU
     for attempt in range(3):
         spark.sql(f"DROP TABLE IF EXISTS {_quote(qualified)}")
         try:
-            spark.catalog.createTable(qualified, path=path, source="parquet")
+            spark.catalog.createTable(qualified, path=path, source="parquet", compression=COMPRESSION)
             if any(c.isPartition for c in spark.catalog.listColumns(qualified)):
                 # the catalog tracks partitions of a partitioned table: register the written ones
                 spark.catalog.recoverPartitions(qualified)
@@ -150,7 +152,7 @@ def publish_table(
     """Replace table ``database.name`` in full with ``df`` and return the stored table."""
     spark = df.sparkSession
     path = new_table_path(spark, name, database)
-    writer = df.write.mode("errorifexists").format("parquet")
+    writer = df.write.mode("errorifexists").format("parquet").option("compression", COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -159,16 +161,22 @@ def publish_table(
 
 
 def cluster_rows(
-    df: DataFrame, partition_col: str, partition_value: Column, by: Sequence[str], keys: Sequence[str] = ()
+    df: DataFrame,
+    partition_col: str,
+    partition_value: Column,
+    by: Sequence[str],
+    keys: Sequence[str] = (),
+    ids: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Order rows by partition value and ``by`` across all output files, so that filters on them can skip files.
 
     Range partitioning samples the rows first, which reads the input once more; every later read that filters by
-    these columns opens only the files whose range it needs.  Surrogate ``keys`` are shuffled in half their length.
+    these columns opens only the files whose range it needs.  Surrogate ``keys`` are shuffled in half their length, or
+    not at all if they are the hash of the column that ``ids`` names.
     """
-    keyed = pack_keys(df.withColumn(partition_col, partition_value), *keys)
-    ranges = [part for c in by for part in ([f"_packed_{c}", c] if c in keys else [c])]
-    ranged = unpack_keys(keyed.repartitionByRange(partition_col, *ranges), *keys)
+    keyed = pack_keys(df.withColumn(partition_col, partition_value), *keys, ids=ids)
+    ranges = [unpacked_key(c, ids) if c in keys else F.col(c) for c in by]
+    ranged = unpack_keys(keyed.repartitionByRange(F.col(partition_col), *ranges), *keys, ids=ids)
     return ranged.select(*df.columns, partition_col).sortWithinPartitions(partition_col, *by)
 
 
@@ -181,10 +189,14 @@ def write_clustered(
     partition_value: Column,
     database: str = DEFAULT_DATABASE,
     keys: Sequence[str] = (),
+    ids: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Store a table partitioned by ``partition_col`` and clustered on ``by``; for ``keys`` see ``cluster_rows``."""
+    """Store a table partitioned by ``partition_col`` and clustered on ``by``.
+
+    For ``keys`` and ``ids`` see ``cluster_rows``; the columns that ``ids`` names are not stored.
+    """
     return publish_table(
-        cluster_rows(df, partition_col, partition_value, by, keys),
+        cluster_rows(df, partition_col, partition_value, by, keys, ids).drop(*(ids or {}).values()),
         name,
         database=database,
         partition_by=[partition_col],

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from contrail.operators import incremental, quality
 from contrail.operators.specs import flatten_model_specs
-from contrail.operators.star import FACT_KEYS, dim_date, dim_location, dim_trip, fct_orders
+from contrail.functions.keys import pack_keys
+from contrail.operators.star import FACT_IDS, FACT_KEYS, dim_date, dim_location, dim_trip, fct_orders
 from contrail.operators.staging import normalize_columns, stage_order, stage_trip
 from contrail.sources.catalog import cluster_rows
 
@@ -93,6 +94,17 @@ def test_hashed_keys_stay_out_of_the_joins(spark):
     assert "_customer_id#" in joined and not re.search(r"\b(trip|customer)_key#", joined)
 
 
+def test_keys_that_are_hashes_of_an_id_take_no_bytes_in_a_shuffle(spark):
+    other = hashlib.md5(b"other").hexdigest()
+    rows = [(1, hashlib.md5(b"8").hexdigest(), 8), (2, other, 8), (3, None, None), (4, "own key", 8), (5, other, None)]
+    fact = spark.createDataFrame(rows, "order_id long, trip_key string, _trip_id long")
+    ids = {"trip_key": FACT_IDS["trip_key"]}
+    packed = {r.order_id: r._packed_trip_key for r in pack_keys(fact, "trip_key", ids=ids).collect()}
+    assert packed == {1: b"", 2: bytes.fromhex(other), 3: None, 4: None, 5: bytes.fromhex(other)}
+    clustered = cluster_rows(fact, "month", F.lit(1), ["trip_key"], ["trip_key"], ids)
+    assert sorted(tuple(r)[:3] for r in clustered.collect()) == rows
+
+
 def test_high_water_mark_is_strict(spark):
     src = spark.createDataFrame(
         [(1, datetime(2024, 1, 1, 9)), (2, datetime(2024, 1, 1, 10)), (3, datetime(2024, 1, 1, 11)), (4, None)],
@@ -119,8 +131,8 @@ def test_newest_per_key_null_time_is_oldest(spark):
         [(1, None, "a"), (1, datetime(2024, 1, 1), "b"), (2, None, "c"), (2, None, "c"), (None, None, "d"), (None, None, "d")],
         "order_id long, _loaded_at timestamp, v string",
     )
-    got = sorted((r.order_id or 0, r.v) for r in incremental.newest_per_key(rows, "order_id").collect())
-    assert got == [(0, "d"), (1, "b"), (2, "c")]
+    newest = incremental.newest_per_key(rows, "order_id")
+    assert sorted((r.order_id or 0, r.v) for r in newest.collect()) == [(0, "d"), (1, "b"), (2, "c")]
 
 
 def test_recent_unique_reports_null_and_window(spark):
