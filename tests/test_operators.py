@@ -135,6 +135,12 @@ def test_newest_per_key_null_time_is_oldest(spark):
     assert sorted((r.order_id or 0, r.v) for r in newest.collect()) == [(0, "d"), (1, "b"), (2, "c")]
 
 
+def test_newest_per_key_shuffles_rows_once(spark):
+    rows = spark.range(9).selectExpr("id % 3 AS order_id", "timestamp_seconds(id) AS _loaded_at", "id AS v")
+    plan = incremental.newest_per_key(rows, "order_id")._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and len(re.findall(r"Exchange hashpartitioning\(order_id#\d+L, \d+\)", plan)) == 1
+
+
 def test_recent_unique_reports_null_and_window(spark):
     as_of = "2024-01-02 00:00:00"
     df = spark.createDataFrame(
