@@ -206,3 +206,8 @@ def test_disk_state_store_only_when_none_is_named(spark):
             spark.conf.unset(STATE_STORE_PROVIDER)
         else:
             spark.conf.set(STATE_STORE_PROVIDER, before)
+
+
+def test_reading_the_streamed_fact_shuffles_it_once(spark):
+    fact = streams.stream_fct_orders(spark, scale_dir(SCALE))
+    assert fact._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
