@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail.operators.anonymise import anonymise, keyed_digest
-from contrail.operators.mart import ORDER_MART_COLUMNS, last_load, order_mart
+from contrail.operators.incremental import REPLACED, replace_rows
+from contrail.operators.mart import ORDER_MART_COLUMNS, last_load, mart_changes, order_mart
 from contrail.operators.restatements import monthly_restatements
 from contrail.plans import build
+from contrail.sources.catalog import write_clustered
 from contrail.sources.feeds import LOADED_FEEDS, ORDER_FEED, TRIP_FEED, Feeds
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import scale_dir
@@ -41,6 +43,40 @@ def test_refreshed_mart_equals_a_new_one(spark, scale):
     assert set(spark.table(f"star.{name}").inputFiles()) == folders
 
 
+def test_refresh_shuffles_the_stored_rows_once(spark, capsys):
+    feeds = Feeds.load(spark, scale_dir("sf0.001"))
+    mart = build.store_mart(order_mart(feeds), "mart_shuffled_once")
+    mart_changes(mart, feeds, last_load(feeds)).explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    assert len([n for n in nodes if ") Exchange\n" in n and "price_category#" in n]) == 1
+
+
+def test_changed_rows_replace_the_old_ones_where_these_stand(spark):
+    def day(month, d=1):
+        return date(2024, month, d)
+
+    stored = [(1, day(1), "a"), (2, day(1), "b"), (3, day(2), "c"), (4, None, "d"), (5, day(4), "e"), (6, day(3), "f")]
+    month = F.trunc("day", "month")
+    schema = "id int, day date, v string"
+    write_clustered(
+        spark.createDataFrame(stored, schema), "places", by=("day", "id"), partition_col="month", partition_value=month
+    )
+    untouched = {f for f in spark.table("star.places").inputFiles() if "2024-04" in f}
+    changes = [
+        (1, day(1), "A", (day(1), 1)),  # stays where it is
+        (3, day(1, 9), "C", (day(2), 3)),  # leaves its month empty
+        (4, day(3), "D", (None, 4)),
+        (6, None, "F", (day(3), 6)),
+        (7, day(5), "G", None),  # new
+    ]
+    rows = spark.createDataFrame(changes, f"{schema}, {REPLACED} struct<day: date, id: int>")
+    replace_rows("star.places", rows, ("day", "id"), "month", lambda c: F.trunc(c, "month"))
+    got = {tuple(r) for r in spark.table("star.places").select("id", "day", "v").collect()}
+    assert got == {c[:3] for c in changes} | {stored[1], stored[4]}
+    assert spark.table("star.places").count() == len(got)
+    assert untouched and untouched <= set(spark.table("star.places").inputFiles())
+
+
 def test_revenue_moves_with_late_records(spark):
     def at(month, day=5):
         return datetime(2024, month, day, tzinfo=timezone.utc)
