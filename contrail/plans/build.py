@@ -39,7 +39,7 @@ from contrail.operators.star import (
     fct_orders,
 )
 from contrail.operators.timelines import record_history
-from contrail.session import checkpoint_dir, use_utc
+from contrail.session import checkpoint_dir, split_shuffles, use_utc
 from contrail.sources.catalog import (
     DEFAULT_DATABASE,
     publish_table,
@@ -197,6 +197,7 @@ def build_fct_orders(spark: SparkSession, root: str) -> DataFrame:
     """Build the order fact in full and store it by month, clustered by date and customer."""
     use_utc(spark)
     s = Star.load(spark, root)
+    split_shuffles(s.feeds.orders)
     return store_fact(fct_orders(s.stage_order, s.dim_trip, s.dim_customer, keep=tuple(FACT_IDS.values())))
 
 
@@ -316,6 +317,7 @@ def full_star_build(spark: SparkSession, root: str, database: str = DEFAULT_DATA
     """
     use_utc(spark)
     s = Star.load(spark, root)
+    split_shuffles(s.feeds.orders)
     customers = publish_table(s.dim_customer, "dim_customer", database=database)
     planes = publish_table(s.dim_aeroplane, "dim_aeroplane", database=database)
     locations = publish_table(s.dim_location, "dim_location", database=database)

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from contrail.operators import quality as Q
 from contrail.operators.drift import column_drift
 from contrail.operators.star import Star
-from contrail.session import checkpoint_dir, use_utc
+from contrail.session import checkpoint_dir, split_shuffles, use_utc
 from contrail.sources.catalog import new_table_path, publish_snapshot
 from contrail.sources.feeds import LOADED_FEEDS, ORDER_FEED, Feeds
 
@@ -170,6 +170,7 @@ def weekly_full_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every declared check on feeds, dimensions and fact, over all rows."""
     use_utc(spark)
     s = Star.load(spark, root)
+    split_shuffles(s.feeds.orders)
     checks = Q.source_checks(s.feeds.by_name(), mode="full") + Q.star_checks(star_tables(s), mode="full")
     return Q.quality_report(checks)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from contrail import session
 from contrail.plans import checks, reports
 from tests.conftest import scale_dir
 
@@ -43,6 +44,18 @@ def test_scans_read_only_needed_columns(spark):
     assert "ReadSchema: struct<status:string>" in text
 
 
+@pytest.mark.parametrize("job", [checks.weekly_full_audit])
+def test_larger_tables_are_shuffled_in_more_pieces(spark, monkeypatch, job):
+    monkeypatch.setattr(session, "ROWS_PER_PIECE", 100, raising=False)
+    root = scale_dir("sf0.001")
+    try:
+        job(spark, root)
+        pieces = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        assert int(pieces or 0) == spark.read.parquet(f"{root}/order_feed.parquet").count() // 100 > 8
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
+
 def test_refresh_stored_fact_merges_new_orders_and_repeats(spark):
     """A fact stored from early orders, refreshed, equals the in-memory refresh; a second run changes nothing."""
     from pyspark.sql import functions as F
